@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import clean, popularity
+from wayfarer.plans import (approx, clean, derive, geo, landing, popularity, profiles, quality,
+                            routes, sequences, temporal)
 from wayfarer.session import run_dir
 from wayfarer.sources.raw import read_raw
 from wayfarer.sources.store import materialize
@@ -84,3 +85,215 @@ def poi_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_frequency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return popularity.poi_frequency_check(clean_visits(spark, source_dir))
+
+
+def approx_top_pois_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_pois_by_visits(clean_visits(spark, source_dir), clean_pois(spark, source_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+def visits_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.visits_quality_report(read_raw(spark, source_dir, "visits"), clean_pois(spark, source_dir))
+
+
+# ---------------------------------------------------------------- sequences
+
+def travel_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.travel_sequences(clean_visits(spark, source_dir))
+
+
+def sequence_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.sequence_summary(clean_visits(spark, source_dir))
+
+
+def poi_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.poi_transitions(clean_visits(spark, source_dir))
+
+
+def poi_visit_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.poi_visit_durations(clean_visits(spark, source_dir))
+
+
+def sequence_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.sequence_rule_violations(clean_visits(spark, source_dir))
+
+
+# ---------------------------------------------------------------- derivations
+
+def match_photos_to_pois(spark: SparkSession, source_dir: str) -> DataFrame:
+    return derive.match_photos_to_pois(read_raw(spark, source_dir, "photos"), clean_pois(spark, source_dir))
+
+
+def derive_visits_from_photos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits derived from raw photos, stored partitioned by city."""
+    df = derive.derive_visits_from_photos(read_raw(spark, source_dir, "photos"), clean_pois(spark, source_dir))
+    return materialize(spark, df, run_dir(spark, "derived_visits"))
+
+
+def build_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Route table built from visited POIs, stored partitioned by city."""
+    df = derive.build_routes(clean_pois(spark, source_dir), clean_visits(spark, source_dir))
+    return materialize(spark, df, run_dir(spark, "built_routes"))
+
+
+def nearby_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return derive.nearby_routes(clean_pois(spark, source_dir), clean_visits(spark, source_dir))
+
+
+# ---------------------------------------------------------------- routes
+
+def cost_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.cost_matrix(clean_routes(spark, source_dir))
+
+
+def cost_inliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.cost_inliers(clean_routes(spark, source_dir))
+
+
+def profit_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.profit_by_category(clean_routes(spark, source_dir))
+
+
+def top_profit_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.top_profit_category(clean_routes(spark, source_dir))
+
+
+def longest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.extreme_routes(clean_routes(spark, source_dir), clean_pois(spark, source_dir), longest=True)
+
+
+def shortest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.extreme_routes(clean_routes(spark, source_dir), clean_pois(spark, source_dir), longest=False)
+
+
+def route_graph_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.route_graph_edges(clean_routes(spark, source_dir), clean_pois(spark, source_dir))
+
+
+def route_graph_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.route_graph_vertices(clean_routes(spark, source_dir), clean_pois(spark, source_dir))
+
+
+def route_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.route_checks(clean_routes(spark, source_dir), clean_pois(spark, source_dir))
+
+
+def approx_cost_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_cost_quartiles(clean_routes(spark, source_dir))
+
+
+# ---------------------------------------------------------------- time
+
+def monthly_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.monthly_visits(clean_visits(spark, source_dir))
+
+
+def monthly_theme_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.monthly_theme_visits(clean_visits(spark, source_dir))
+
+
+def visits_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.visits_by_weekday(spark, clean_visits(spark, source_dir))
+
+
+def weekend_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.weekend_split(clean_visits(spark, source_dir))
+
+
+def daily_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.daily_average(clean_visits(spark, source_dir))
+
+
+def theme_weekend_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.theme_weekend_share(clean_visits(spark, source_dir))
+
+
+def city_visit_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.city_visit_share(clean_visits(spark, source_dir))
+
+
+# ---------------------------------------------------------------- maps
+
+def poi_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.poi_map_points(clean_pois(spark, source_dir), clean_visits(spark, source_dir))
+
+
+def city_center(spark: SparkSession, source_dir: str) -> DataFrame:
+    return geo.city_center(clean_pois(spark, source_dir))
+
+
+def approx_city_center(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_city_center(clean_pois(spark, source_dir))
+
+
+def theme_colors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.theme_colors(clean_pois(spark, source_dir))
+
+
+# ---------------------------------------------------------------- profiles
+
+def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.headline_kpis(spark, clean_visits(spark, source_dir), clean_pois(spark, source_dir),
+                                  clean_routes(spark, source_dir))
+
+
+def engagement_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.engagement_kpis(clean_visits(spark, source_dir))
+
+
+def engagement_kpis_city_scoped(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.engagement_kpis(clean_visits(spark, source_dir), city_scoped=True)
+
+
+def visits_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.visits_profile(clean_visits(spark, source_dir))
+
+
+def pois_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.pois_profile(clean_pois(spark, source_dir))
+
+
+def routes_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.routes_profile(clean_routes(spark, source_dir))
+
+
+def city_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.city_kpis(clean_visits(spark, source_dir), clean_pois(spark, source_dir))
+
+
+def user_city_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.user_city_activity(clean_visits(spark, source_dir))
+
+
+def list_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.list_cities(clean_pois(spark, source_dir), clean_routes(spark, source_dir),
+                                clean_visits(spark, source_dir))
+
+
+def visits_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.visits_preview(clean_visits(spark, source_dir))
+
+
+def approx_distinct_users_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir))
+
+
+# ---------------------------------------------------------------- landed files
+
+def ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.ingest_landing_files(read_raw(spark, source_dir, "landing_lines"))
+
+
+def landing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.file_status(read_raw(spark, source_dir, "landing_lines"))
+
+
+def merge_landed_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upserts the accepted landed rows into a stored copy of the clean visit
+    table and returns the stored result (see ``sources.visit_store``)."""
+    from wayfarer.sources.visit_store import VisitStore
+    store = VisitStore(spark, run_dir(spark, "visit_store"))
+    store.initialize(clean_visits(spark, source_dir))
+    store.upsert(landing.ingest_landing_files(read_raw(spark, source_dir, "landing_lines")))
+    return store.read().select(*clean.VISIT_COLUMNS)

@@ -1,0 +1,67 @@
+"""Approximate per-group heavy hitters with a bounded shuffle.
+
+Each task reduces its rows to at most ``capacity`` counters per group in the
+manner of the Misra-Gries summary: it counts its keys, keeps the
+``capacity`` largest counts and subtracts the next largest from each. A key's
+count is then under-estimated by at most n_task / (capacity + 1). Summing the
+task summaries by key keeps that bound for the whole group
+(n_group / (capacity + 1)), and every task sends at most ``capacity`` rows per
+group to the shuffle however many distinct keys it saw.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def misra_gries(df: DataFrame, group: str, key: str, capacity: int) -> DataFrame:
+    """Estimated counts of the heavy ``key`` values per ``group``.
+
+    Returns ``group``, ``key``, ``est`` (a lower bound of the true count, short
+    by at most ``n_group / (capacity + 1)``) and ``n_group`` (the exact number
+    of rows of the group). Rows with a null group or key are ignored.
+    """
+    cap = int(capacity)
+    gtype = df.schema[group].dataType
+    ktype = df.schema[key].dataType
+    out_schema = T.StructType([
+        T.StructField(group, gtype), T.StructField(key, ktype),
+        T.StructField("est", T.LongType()), T.StructField("n_rows", T.LongType()),
+    ])
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        counts = pdf.groupby([group, key], sort=False).size().rename("c").reset_index()
+        totals = counts.groupby(group, sort=False)["c"].sum().rename("n_rows")
+        counts = counts.sort_values([group, "c"], ascending=[True, False], kind="stable")
+        counts["r"] = counts.groupby(group, sort=False).cumcount()
+        cut = counts[counts["r"] == cap].set_index(group)["c"].rename("cut")
+        kept = counts[counts["r"] < cap].join(cut, on=group)
+        kept["est"] = kept["c"] - kept["cut"].fillna(0).astype("int64")
+        kept = kept[kept["est"] > 0].join(totals, on=group)
+        # Every group sends its row total even when no counter survives.
+        rest = totals.reset_index()
+        rest = rest[~rest[group].isin(kept[group])]
+        out = pd.concat([
+            kept[[group, key, "est", "n_rows"]],
+            rest.assign(**{key: None, "est": 0})[[group, key, "est", "n_rows"]],
+        ], ignore_index=True)
+        yield out.astype({"est": "int64", "n_rows": "int64"})
+
+    rows = df.select(group, key).where(F.col(group).isNotNull() & F.col(key).isNotNull())
+    partial = rows.mapInPandas(summarize, out_schema)
+    # n_rows is per task; the same task total rides on each of its counters,
+    # so the group's size is summed over one row per (task, group).
+    partial = partial.withColumn("_task", F.spark_partition_id())
+    sizes = partial.groupBy(group, "_task").agg(F.max("n_rows").alias("n_rows")) \
+        .groupBy(group).agg(F.sum("n_rows").alias("n_group"))
+    ests = partial.where(F.col(key).isNotNull()).groupBy(group, key).agg(F.sum("est").alias("est"))
+    return ests.join(sizes, group, "inner").select(group, key, "est", "n_group")
