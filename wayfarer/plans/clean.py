@@ -72,3 +72,55 @@ def clean_visits(raw: DataFrame) -> DataFrame:
     """One row per distinct raw visit row (a file read twice adds nothing),
     with the city from the file name and Unix-second text as a timestamp."""
     return visit_city_and_time(raw.dropDuplicates(VISIT_KEY))
+
+
+# Reference SQL (DuckDB dialect) of the cleaning rules, as a WITH prefix over
+# the raw tables pois, routes and visits. Analyses append their own CTEs and
+# final SELECT to it; tests compare each analysis with its SQL.
+DECIMAL_NUMBER_SQL = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+# Unix-second text to a timestamp, for a SQL expression put in place of {x}.
+UNIX_TEXT_SQL = ("(CASE WHEN regexp_matches({x}, " + DECIMAL_NUMBER_SQL + ") "
+                 "AND abs(TRY_CAST({x} AS DOUBLE)) <= 9223372036 "
+                 "THEN make_timestamp(CAST(TRY_CAST({x} AS DECIMAL(38, 6)) * 1000000 AS BIGINT)) END)")
+
+CLEAN_TABLES_SQL = rf"""
+WITH clean_pois AS (
+    SELECT
+        CASE WHEN regexp_matches(src_file, '^POI-(.*)\.csv$')
+             THEN regexp_extract(src_file, '^POI-(.*)\.csv$', 1) ELSE 'Unknown' END AS city,
+        poi_id,
+        replace(url_decode(url_decode(poi_name)), '_', ' ') AS poi_name,
+        CASE WHEN regexp_matches(regexp_replace(lat, '^\s+|\s+$', '', 'g'), {DECIMAL_NUMBER_SQL})
+             THEN CAST(regexp_replace(lat, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lat,
+        CASE WHEN regexp_matches(regexp_replace(lon, '^\s+|\s+$', '', 'g'), {DECIMAL_NUMBER_SQL})
+             THEN CAST(regexp_replace(lon, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS lon,
+        theme
+    FROM (SELECT DISTINCT * FROM pois)
+),
+clean_routes AS (
+    SELECT
+        CASE WHEN regexp_matches(src_file, 'costProfCat-(.*?)POI-all')
+             THEN regexp_extract(src_file, 'costProfCat-(.*?)POI-all', 1) ELSE 'Unknown' END AS city,
+        src, dst, cost, profit, category
+    FROM (SELECT DISTINCT * FROM routes)
+),
+raw_visits_tagged AS (
+    SELECT
+        CASE WHEN len(string_split(regexp_replace(src_file, '\.csv$', ''), '-')) >= 3
+             THEN string_split(regexp_replace(src_file, '\.csv$', ''), '-')[2]
+             ELSE string_split(regexp_replace(src_file, '\.csv$', ''), '-')[-1] END AS city,
+        photo_id, user_id,
+        {UNIX_TEXT_SQL.format(x="date_taken")} AS taken_at,
+        poi_id, poi_theme, poi_freq, seq_id, date_taken, src_file
+    FROM visits
+),
+clean_visits AS (
+    SELECT DISTINCT city, photo_id, user_id, taken_at, poi_id, poi_theme, poi_freq, seq_id
+    FROM (SELECT DISTINCT * FROM raw_visits_tagged)
+)
+"""
+
+INGEST_POIS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_pois"
+INGEST_ROUTES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_routes"
+INGEST_VISITS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_visits"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.display import THEME_COLORS, poi_label, theme_color
+from wayfarer.plans.clean import CLEAN_TABLES_SQL
 
 
 def poi_map_points(pois: DataFrame, visits: DataFrame,
@@ -32,3 +33,19 @@ def poi_map_points(pois: DataFrame, visits: DataFrame,
 def city_center(pois: DataFrame) -> DataFrame:
     """Exact median latitude and longitude of each city's POIs, unweighted."""
     return pois.groupBy("city").agg(F.median("lat").alias("lat"), F.median("lon").alias("lon"))
+
+
+# Reference SQL (DuckDB) of the analyses above, over the raw tables.
+POI_MAP_POINTS_SQL = CLEAN_TABLES_SQL + """
+, cand AS (SELECT DISTINCT city, poi_id, poi_theme, poi_freq FROM clean_visits WHERE taken_at IS NOT NULL),
+colors AS (SELECT * FROM (VALUES COLOR_ROWS) t(theme, color)),
+j AS (SELECT p.*, CAST(coalesce(c.poi_freq, 0) AS BIGINT) AS freq
+      FROM clean_pois p LEFT JOIN cand c ON p.city = c.city AND p.poi_id = c.poi_id)
+SELECT j.city, j.poi_id, j.poi_name, j.theme, j.lat, j.lon, j.freq AS poi_freq, k.color,
+       '<b>' || j.poi_name || '</b><br>Theme: ' || j.theme || '<br>Visit Frequency: ' || CAST(j.freq AS VARCHAR) AS label
+FROM j LEFT JOIN colors k ON j.theme = k.theme
+""".replace("COLOR_ROWS", ", ".join(f"('{t}', '{c}')" for t, c in THEME_COLORS.items()))
+
+CITY_CENTER_SQL = CLEAN_TABLES_SQL + """
+SELECT city, median(lat) AS lat, median(lon) AS lon FROM clean_pois GROUP BY city
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.text import city_from_visit_file, parse_integer
 from wayfarer.functions.time import unix_text_to_timestamp
 from wayfarer.plans.clean import VISIT_COLUMNS
+from wayfarer.plans.clean import CLEAN_TABLES_SQL, UNIX_TEXT_SQL
 
 # Upstream header names of a visit file and the clean column each one fills.
 HEADER_NAMES = {
@@ -127,3 +128,58 @@ def merge_visits(current: DataFrame, landed: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in LANDED_COLUMNS])
     best = both.groupBy("photo_id").agg(F.max_by(row, rank).alias("r"))
     return best.select(*[F.col(f"r.{c}").alias(c) for c in LANDED_COLUMNS])
+
+
+# Reference SQL (DuckDB) of the analyses above, over the raw table
+# landing_lines (and visits for the merge).
+_LANDING_STATUS_CTE = """
+, ll AS (SELECT * FROM landing_lines WHERE ends_with(src_file, '.csv')),
+cnt AS (SELECT src_file, line_no, length(line) - length(replace(line, ';', '')) + 1 AS nf FROM ll),
+hdr AS (SELECT src_file, nf AS hf FROM cnt WHERE line_no = 1),
+st AS (SELECT c.src_file, count(*) AS n_lines,
+              min(CASE WHEN c.line_no > 1 AND c.nf > h.hf THEN c.line_no END) AS bad
+       FROM cnt c LEFT JOIN hdr h ON c.src_file = h.src_file GROUP BY 1)
+"""
+
+LANDING_REJECTS_SQL = CLEAN_TABLES_SQL + _LANDING_STATUS_CTE + """
+SELECT src_file, n_lines, n_lines - 1 AS n_data_lines,
+       CASE WHEN bad IS NULL THEN 'accepted' ELSE 'rejected' END AS status, CAST(bad AS INTEGER) AS bad_line_no
+FROM st
+"""
+
+_FIELDS = ("list_transform(string_split({x}, ';'), lambda f: nullif(CASE WHEN regexp_matches(f, '^\"(.*)\"$') "
+           "THEN regexp_extract(f, '^\"(.*)\"$', 1) ELSE f END, ''))")
+_INT = "CASE WHEN regexp_matches({v}, '^[+-]?[0-9]+$') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+def _field(name: str) -> str:
+    return f"CASE WHEN coalesce(list_position(names, '{name}'), 0) > 0 THEN vals[list_position(names, '{name}')] END"
+
+
+_LANDED_CTE = _LANDING_STATUS_CTE + """
+, hd AS (SELECT ll.src_file, FIELDS_NAMES AS names FROM ll JOIN st ON ll.src_file = st.src_file
+         WHERE ll.line_no = 1 AND st.bad IS NULL),
+dl AS (SELECT ll.src_file, ll.line_no, hd.names, FIELDS_VALS AS vals FROM ll JOIN hd ON ll.src_file = hd.src_file
+       WHERE ll.line_no > 1),
+landed AS (
+    SELECT CASE WHEN len(string_split(regexp_replace(src_file, '\\.csv$', ''), '-')) >= 3
+                THEN string_split(regexp_replace(src_file, '\\.csv$', ''), '-')[2]
+                ELSE string_split(regexp_replace(src_file, '\\.csv$', ''), '-')[-1] END AS city,
+           PHOTO AS photo_id, USER AS user_id, TAKEN AS taken_at, POI AS poi_id, THEME AS poi_theme,
+           FREQ AS poi_freq, SEQ AS seq_id, src_file, CAST(line_no AS INTEGER) AS line_no
+    FROM dl)
+""".replace("FIELDS_NAMES", _FIELDS.format(x="ll.line")).replace("FIELDS_VALS", _FIELDS.format(x="ll.line")) \
+    .replace("PHOTO", _INT.format(v=_field("photoID"))).replace("USER", _field("userID")) \
+    .replace("TAKEN", UNIX_TEXT_SQL.format(x=_field("dateTaken"))) \
+    .replace("POI AS", _INT.format(v=_field("poiID")) + " AS").replace("THEME", _field("poiTheme")) \
+    .replace("FREQ", _INT.format(v=_field("poiFreq"))).replace("SEQ", _INT.format(v=_field("seqID")))
+
+INGEST_LANDING_FILES_SQL = CLEAN_TABLES_SQL + _LANDED_CTE + "SELECT * FROM landed"
+
+MERGE_LANDED_VISITS_SQL = CLEAN_TABLES_SQL + _LANDED_CTE + """
+, lb AS (SELECT * FROM landed WHERE photo_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY src_file DESC, line_no DESC) = 1)
+SELECT city, photo_id, user_id, taken_at, poi_id, poi_theme, poi_freq, seq_id FROM lb
+UNION ALL
+SELECT v.* FROM clean_visits v WHERE NOT EXISTS (SELECT 1 FROM lb WHERE lb.photo_id = v.photo_id)
+"""

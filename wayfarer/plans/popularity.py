@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators.tables import dimension, full_grid, share_of_total, top_k_per_group
+from wayfarer.plans.clean import CLEAN_TABLES_SQL
 
 TOP_K = 10
 
@@ -136,3 +137,76 @@ def poi_frequency_check(visits: DataFrame) -> DataFrame:
                             & (F.col("stored_min") == F.col("n_visits")), F.lit(False))
     return agg.select("city", "poi_id", "n_visits", "n_stored_values", "stored_min",
                       "stored_max", consistent.alias("consistent"))
+
+
+# Reference SQL (DuckDB) of the analyses above, over the raw tables.
+
+TOP_POIS_BY_VISITS_SQL = CLEAN_TABLES_SQL + """
+, counts AS (
+    SELECT v.city, p.poi_name, count(*) AS visit_count
+    FROM clean_visits v JOIN clean_pois p ON v.city = p.city AND v.poi_id = p.poi_id
+    WHERE p.poi_name IS NOT NULL GROUP BY 1, 2)
+SELECT city, CAST(rank AS INTEGER) AS rank, poi_name, visit_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY city ORDER BY visit_count DESC, poi_name) AS rank
+    FROM counts) WHERE rank <= 10
+"""
+
+TOP_POIS_BY_FREQUENCY_SQL = CLEAN_TABLES_SQL + """
+, cand AS (SELECT DISTINCT city, poi_id, poi_freq FROM clean_visits WHERE poi_freq IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY poi_freq DESC, poi_id) AS rank FROM cand)
+SELECT r.city, CAST(r.rank AS INTEGER) AS rank, r.poi_id, p.poi_name, r.poi_freq
+FROM ranked r LEFT JOIN clean_pois p ON r.city = p.city AND r.poi_id = p.poi_id
+WHERE r.rank <= 10
+"""
+
+CITY_TOP_POIS_SQL = CLEAN_TABLES_SQL + """
+, cand AS (SELECT DISTINCT city, poi_id, poi_freq FROM clean_visits
+           WHERE poi_freq IS NOT NULL AND city = 'Hollin'),
+ranked AS (SELECT *, row_number() OVER (ORDER BY poi_freq DESC, poi_id) AS rank FROM cand)
+SELECT r.city, CAST(r.rank AS INTEGER) AS rank, r.poi_id, p.poi_name, p.theme, r.poi_freq
+FROM ranked r LEFT JOIN clean_pois p ON r.city = p.city AND r.poi_id = p.poi_id
+WHERE r.rank <= 10
+"""
+
+THEME_MIX_SQL = CLEAN_TABLES_SQL + """
+, t AS (SELECT * FROM clean_visits WHERE poi_theme IS NOT NULL),
+tup AS (SELECT DISTINCT city, poi_theme, poi_freq, poi_id FROM t),
+tot AS (SELECT city, poi_theme, CAST(coalesce(sum(poi_freq), 0) AS BIGINT) AS total_freq
+        FROM tup GROUP BY 1, 2),
+grid AS (SELECT c.city, th.poi_theme FROM (SELECT DISTINCT city FROM t) c
+         CROSS JOIN (SELECT DISTINCT poi_theme FROM t) th)
+SELECT g.city, g.poi_theme, coalesce(tot.total_freq, 0) AS total_freq
+FROM grid g LEFT JOIN tot ON g.city = tot.city AND g.poi_theme = tot.poi_theme
+"""
+
+CITY_THEME_SHARE_SQL = CLEAN_TABLES_SQL + """
+, tup AS (SELECT DISTINCT city, poi_id, poi_theme, poi_freq FROM clean_visits
+          WHERE taken_at IS NOT NULL AND poi_theme IS NOT NULL),
+tot AS (SELECT city, poi_theme, CAST(coalesce(sum(poi_freq), 0) AS BIGINT) AS total_freq
+        FROM tup GROUP BY 1, 2)
+SELECT city, poi_theme, total_freq,
+       CASE WHEN sum(total_freq) OVER (PARTITION BY city) = 0 THEN NULL
+            ELSE 100.0 * total_freq / sum(total_freq) OVER (PARTITION BY city) END AS pct
+FROM tot
+"""
+
+ENRICHED_VISITS_SQL = CLEAN_TABLES_SQL + """
+SELECT v.*, p.poi_name, p.theme, p.lat, p.lon
+FROM clean_visits v LEFT JOIN clean_pois p ON v.city = p.city AND v.poi_id = p.poi_id
+"""
+
+UNLISTED_POI_VISITS_SQL = CLEAN_TABLES_SQL + """
+SELECT v.* FROM clean_visits v
+WHERE NOT EXISTS (SELECT 1 FROM clean_pois p WHERE p.city = v.city AND p.poi_id = v.poi_id)
+"""
+
+POI_FREQUENCY_SQL = CLEAN_TABLES_SQL + """
+SELECT photo_id, city, poi_id, count(*) OVER (PARTITION BY city, poi_id) AS poi_freq FROM clean_visits
+"""
+
+POI_FREQUENCY_CHECK_SQL = CLEAN_TABLES_SQL + """
+SELECT city, poi_id, count(*) AS n_visits, count(DISTINCT poi_freq) AS n_stored_values,
+       min(poi_freq) AS stored_min, max(poi_freq) AS stored_max,
+       coalesce(min(poi_freq) = max(poi_freq) AND min(poi_freq) = count(*), false) AS consistent
+FROM clean_visits GROUP BY city, poi_id
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions.display import theme_color
+from wayfarer.functions.display import THEME_COLORS, theme_color
+from wayfarer.plans.clean import CLEAN_TABLES_SQL
 from wayfarer.plans.clean import VISIT_COLUMNS
 from wayfarer.operators.tables import dimension, top_k
 
@@ -127,3 +128,78 @@ def theme_colors(pois: DataFrame) -> DataFrame:
     """Every distinct theme of the POI list with its display colour."""
     return pois.where(F.col("theme").isNotNull()).select("theme").distinct() \
         .select("theme", theme_color(F.col("theme")).alias("color"))
+
+
+# Reference SQL (DuckDB) of the analyses above, over the raw tables.
+HEADLINE_KPIS_SQL = CLEAN_TABLES_SQL + """
+SELECT (SELECT count(DISTINCT city) FROM clean_pois) AS n_cities,
+       (SELECT count(*) FROM clean_pois) AS n_pois,
+       (SELECT count(DISTINCT category) FROM clean_routes) AS n_categories,
+       (SELECT count(*) FROM clean_visits WHERE city IS NOT NULL AND poi_id IS NOT NULL AND seq_id IS NOT NULL) AS n_visits,
+       (SELECT count(DISTINCT user_id) FROM clean_visits) AS n_users
+"""
+
+ENGAGEMENT_KPIS_SQL = CLEAN_TABLES_SQL + """
+SELECT CASE WHEN count(DISTINCT poi_id) > 0 THEN count(poi_id) / count(DISTINCT poi_id) END AS avg_visits_per_poi,
+       count(DISTINCT seq_id) AS n_sequences,
+       CASE WHEN count(DISTINCT user_id) > 0 THEN count(user_id) / count(DISTINCT user_id) END AS avg_visits_per_user
+FROM clean_visits
+"""
+
+ENGAGEMENT_KPIS_CITY_SCOPED_SQL = CLEAN_TABLES_SQL + """
+, a AS (SELECT count(poi_id) AS poi_rows,
+               (SELECT count(*) FROM (SELECT DISTINCT city, poi_id FROM clean_visits WHERE poi_id IS NOT NULL)) AS pois,
+               (SELECT count(*) FROM (SELECT DISTINCT city, seq_id FROM clean_visits WHERE seq_id IS NOT NULL)) AS n_sequences,
+               count(user_id) AS user_rows, count(DISTINCT user_id) AS users FROM clean_visits)
+SELECT CASE WHEN pois > 0 THEN poi_rows / pois END AS avg_visits_per_poi, n_sequences,
+       CASE WHEN users > 0 THEN user_rows / users END AS avg_visits_per_user FROM a
+"""
+
+VISITS_PROFILE_SQL = CLEAN_TABLES_SQL + """
+SELECT count(DISTINCT user_id) AS n_users, count(*) AS n_rows,
+       strftime(CAST(min(taken_at) AS DATE), '%Y-%m-%d') AS first_date,
+       strftime(CAST(max(taken_at) AS DATE), '%Y-%m-%d') AS last_date
+FROM clean_visits
+"""
+
+POIS_PROFILE_SQL = CLEAN_TABLES_SQL + """
+SELECT count(*) AS n_rows, count(DISTINCT theme) AS n_themes, count(DISTINCT city) AS n_cities FROM clean_pois
+"""
+
+CITY_KPIS_SQL = CLEAN_TABLES_SQL + """
+, p AS (SELECT city, count(*) AS n_pois FROM clean_pois GROUP BY 1),
+v AS (SELECT v.city, count(*) AS n_visits, count(DISTINCT v.user_id) AS n_users,
+             count(DISTINCT v.seq_id) AS n_sequences,
+             count(DISTINCT CASE WHEN l.poi_id IS NOT NULL THEN v.poi_id END) AS n_visited_pois,
+             min(v.taken_at) AS first_at, max(v.taken_at) AS last_at
+      FROM clean_visits v LEFT JOIN (SELECT DISTINCT city, poi_id FROM clean_pois) l
+        ON v.city = l.city AND v.poi_id = l.poi_id
+      GROUP BY 1)
+SELECT coalesce(p.city, v.city) AS city, coalesce(p.n_pois, 0) AS n_pois, coalesce(v.n_visits, 0) AS n_visits,
+       coalesce(v.n_users, 0) AS n_users, coalesce(v.n_sequences, 0) AS n_sequences,
+       coalesce(v.n_visited_pois, 0) AS n_visited_pois, v.first_at, v.last_at
+FROM p FULL OUTER JOIN v ON p.city = v.city
+"""
+
+USER_CITY_ACTIVITY_SQL = CLEAN_TABLES_SQL + """
+SELECT user_id, city, count(*) AS n_visits, count(DISTINCT poi_id) AS n_pois,
+       count(DISTINCT seq_id) AS n_sequences, min(taken_at) AS first_at, max(taken_at) AS last_at
+FROM clean_visits GROUP BY user_id, city
+"""
+
+LIST_CITIES_SQL = CLEAN_TABLES_SQL + """
+SELECT DISTINCT 'pois' AS table_name, city FROM clean_pois WHERE city IS NOT NULL
+UNION ALL SELECT DISTINCT 'routes', city FROM clean_routes WHERE city IS NOT NULL
+UNION ALL SELECT DISTINCT 'visits', city FROM clean_visits WHERE city IS NOT NULL
+"""
+
+VISITS_PREVIEW_SQL = CLEAN_TABLES_SQL + """
+SELECT *, CAST(row_number() OVER (ORDER BY city, photo_id) AS INTEGER) AS row_no
+FROM clean_visits ORDER BY city, photo_id LIMIT 5
+"""
+
+THEME_COLORS_SQL = CLEAN_TABLES_SQL + """
+, colors AS (SELECT * FROM (VALUES COLOR_ROWS) t(theme, color))
+SELECT t.theme, c.color FROM (SELECT DISTINCT theme FROM clean_pois WHERE theme IS NOT NULL) t
+LEFT JOIN colors c ON t.theme = c.theme
+""".replace("COLOR_ROWS", ", ".join(f"('{t}', '{c}')" for t, c in THEME_COLORS.items()))

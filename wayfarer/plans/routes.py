@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_m
 from wayfarer.operators.tables import dimension, full_grid, top_k_per_group
+from wayfarer.plans.clean import CLEAN_TABLES_SQL
 
 TOP_K = 10
 IQR_FACTOR = 1.5
@@ -124,3 +125,76 @@ def route_checks(routes: DataFrame, pois: DataFrame, tolerance_m: float = 1.0) -
                          F.col("category") == F.col("d_theme"))
     return j.select("city", "src", "dst", src_known.alias("src_known"), dst_known.alias("dst_known"),
                     cost_ok.alias("cost_ok"), category_ok.alias("category_ok"))
+
+
+# Reference SQL (DuckDB) of the analyses above, over the raw tables.
+COST_MATRIX_SQL = CLEAN_TABLES_SQL + """
+, grid AS (SELECT c.category, t.city FROM (SELECT DISTINCT category FROM clean_routes WHERE category IS NOT NULL) c
+           CROSS JOIN (SELECT DISTINCT city FROM clean_routes WHERE city IS NOT NULL) t),
+m AS (SELECT category, city, avg(cost) AS avg_cost FROM clean_routes GROUP BY 1, 2)
+SELECT g.category, g.city, m.avg_cost FROM grid g LEFT JOIN m ON g.category = m.category AND g.city = m.city
+"""
+
+COST_INLIERS_SQL = CLEAN_TABLES_SQL + """
+, q AS (SELECT quantile_cont(cost, 0.25) AS q1, quantile_cont(cost, 0.75) AS q3 FROM clean_routes)
+SELECT r.* FROM clean_routes r, q
+WHERE r.cost BETWEEN q.q1 - 1.5 * (q.q3 - q.q1) AND q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+PROFIT_BY_CATEGORY_SQL = CLEAN_TABLES_SQL + """
+, m AS (SELECT category, avg(profit) AS avg_profit FROM clean_routes WHERE category IS NOT NULL GROUP BY 1)
+SELECT category, avg_profit, CAST(row_number() OVER (ORDER BY avg_profit, category) AS INTEGER) AS rank FROM m
+"""
+
+TOP_PROFIT_CATEGORY_SQL = CLEAN_TABLES_SQL + """
+SELECT category, avg(profit) AS avg_profit FROM clean_routes WHERE category IS NOT NULL
+GROUP BY 1 ORDER BY avg_profit DESC, category LIMIT 1
+"""
+
+_EXTREME_ROUTES_SQL = CLEAN_TABLES_SQL + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY cost {direction} NULLS LAST, src, dst) AS rank
+             FROM clean_routes)
+SELECT r.city, CAST(r.rank AS INTEGER) AS rank, r.src, r.dst, s.poi_name AS src_name, d.poi_name AS dst_name,
+       r.cost, r.category
+FROM ranked r
+LEFT JOIN clean_pois s ON s.city = r.city AND s.poi_id = r.src
+LEFT JOIN clean_pois d ON d.city = r.city AND d.poi_id = r.dst
+WHERE r.rank <= 10
+"""
+LONGEST_ROUTES_SQL = _EXTREME_ROUTES_SQL.replace("{direction}", "DESC")
+SHORTEST_ROUTES_SQL = _EXTREME_ROUTES_SQL.replace("{direction}", "ASC")
+
+ROUTE_GRAPH_EDGES_SQL = CLEAN_TABLES_SQL + """
+, named AS (
+    SELECT r.city, r.src, r.dst, r.cost,
+           coalesce(s.poi_name, 'POI ' || CAST(r.src AS VARCHAR)) AS src_name,
+           coalesce(d.poi_name, 'POI ' || CAST(r.dst AS VARCHAR)) AS dst_name
+    FROM clean_routes r
+    LEFT JOIN clean_pois s ON s.city = r.city AND s.poi_id = r.src
+    LEFT JOIN clean_pois d ON d.city = r.city AND d.poi_id = r.dst)
+SELECT city, src_name, dst_name, arg_max(cost, struct_pack(a := src, b := dst)) AS weight
+FROM named GROUP BY 1, 2, 3
+"""
+
+ROUTE_GRAPH_VERTICES_SQL = ROUTE_GRAPH_EDGES_SQL.replace(
+    "SELECT city, src_name, dst_name, arg_max", ", edges AS (SELECT city, src_name, dst_name, arg_max"
+).rstrip() + """)
+SELECT DISTINCT city, src_name AS name FROM edges
+UNION SELECT DISTINCT city, dst_name AS name FROM edges
+"""
+
+ROUTES_PROFILE_SQL = CLEAN_TABLES_SQL + """
+SELECT avg(cost) AS avg_cost, avg(profit) AS avg_profit, count(DISTINCT category) AS n_categories FROM clean_routes
+"""
+
+ROUTE_CHECKS_SQL = CLEAN_TABLES_SQL + """
+SELECT r.city, r.src, r.dst,
+       s.lat IS NOT NULL AND s.lon IS NOT NULL AS src_known,
+       d.lat IS NOT NULL AND d.lon IS NOT NULL AS dst_known,
+       CASE WHEN s.lat IS NOT NULL AND s.lon IS NOT NULL AND d.lat IS NOT NULL AND d.lon IS NOT NULL
+            THEN abs(r.cost - HAVERSINE) <= 1.0 END AS cost_ok,
+       CASE WHEN d.poi_id IS NOT NULL AND d.theme IS NOT NULL THEN r.category = d.theme END AS category_ok
+FROM clean_routes r
+LEFT JOIN clean_pois s ON s.city = r.city AND s.poi_id = r.src
+LEFT JOIN clean_pois d ON d.city = r.city AND d.poi_id = r.dst
+""".replace("HAVERSINE", "2 * 6378137.0 * asin(sqrt(least(1.0, pow(sin(radians(d.lat - s.lat) / 2), 2) + cos(radians(s.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - s.lon) / 2), 2))))")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.time import is_weekend, month_start, start_of_year
 from wayfarer.operators.tables import align_to_domain, share_of_total
+from wayfarer.plans.clean import CLEAN_TABLES_SQL
 
 MIN_YEAR = 2005
 
@@ -102,3 +103,57 @@ def city_visit_share(visits: DataFrame) -> DataFrame:
         F.bround(share_of_total(F.col("visit_count"), F.sum("visit_count").over(everything)), 1).alias("pct"),
         F.row_number().over(everything.orderBy(F.desc("visit_count"), F.asc("city"))).alias("rank"))
     return ranked.select("city", "visit_count", "pct", F.col("rank").cast("int"))
+
+
+# Reference SQL (DuckDB) of the analyses above, over the raw tables.
+MONTHLY_VISITS_SQL = CLEAN_TABLES_SQL + """
+SELECT city, CAST(date_trunc('month', taken_at) AS DATE) AS month, count(*) AS visit_count
+FROM clean_visits WHERE taken_at >= TIMESTAMP '2005-01-01 00:00:00' GROUP BY 1, 2
+"""
+
+MONTHLY_THEME_VISITS_SQL = CLEAN_TABLES_SQL + """
+SELECT city, poi_theme, CAST(date_trunc('month', taken_at) AS DATE) AS month, count(*) AS visit_count
+FROM clean_visits WHERE taken_at >= TIMESTAMP '2005-01-01 00:00:00' AND poi_theme IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+VISITS_BY_WEEKDAY_SQL = CLEAN_TABLES_SQL + """
+, days AS (SELECT * FROM (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'),
+                                 (4, 'Friday'), (5, 'Saturday'), (6, 'Sunday')) t(day_index, day_name)),
+c AS (SELECT isodow(taken_at) - 1 AS day_index, count(*) AS visit_count FROM clean_visits
+      WHERE taken_at IS NOT NULL GROUP BY 1)
+SELECT CAST(d.day_index AS INTEGER) AS day_index, d.day_name, c.visit_count
+FROM days d LEFT JOIN c ON d.day_index = c.day_index
+"""
+
+WEEKEND_SPLIT_SQL = CLEAN_TABLES_SQL + """
+, t AS (SELECT *, isodow(taken_at) IN (6, 7) AS wk FROM clean_visits WHERE taken_at IS NOT NULL),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE wk AND poi_id IS NOT NULL) AS weekend_visits,
+             count(*) FILTER (WHERE wk) AS weekend_rows FROM t)
+SELECT total, total - weekend_visits AS weekday_visits, weekend_visits,
+       CASE WHEN total > 0 THEN 100.0 * (total - weekend_visits) / total END AS weekday_pct,
+       CASE WHEN total > 0 THEN 100.0 * weekend_visits / total END AS weekend_pct,
+       CASE WHEN total > 0 THEN 100.0 * weekend_rows / total END AS weekend_row_pct
+FROM a
+"""
+
+DAILY_AVERAGE_SQL = CLEAN_TABLES_SQL + """
+, d AS (SELECT CAST(taken_at AS DATE) AS day, count(poi_id) AS n FROM clean_visits
+        WHERE taken_at IS NOT NULL GROUP BY 1),
+a AS (SELECT avg(n) FILTER (WHERE isodow(day) NOT IN (6, 7)) AS weekday_avg,
+             avg(n) FILTER (WHERE isodow(day) IN (6, 7)) AS weekend_avg FROM d)
+SELECT weekday_avg, weekend_avg, weekend_avg - weekday_avg AS delta FROM a
+"""
+
+THEME_WEEKEND_SHARE_SQL = CLEAN_TABLES_SQL + """
+, a AS (SELECT poi_theme, 100.0 * avg(CASE WHEN isodow(taken_at) IN (6, 7) THEN 1.0 ELSE 0.0 END) AS weekend_pct
+        FROM clean_visits WHERE taken_at IS NOT NULL AND poi_theme IS NOT NULL GROUP BY 1)
+SELECT poi_theme, 100.0 - weekend_pct AS weekday_pct, weekend_pct FROM a
+"""
+
+CITY_VISIT_SHARE_SQL = CLEAN_TABLES_SQL + """
+, c AS (SELECT city, count(*) AS visit_count FROM clean_visits
+        WHERE taken_at IS NOT NULL AND poi_id IS NOT NULL GROUP BY 1)
+SELECT city, visit_count, round_even(100.0 * visit_count / sum(visit_count) OVER (), 1) AS pct,
+       CAST(row_number() OVER (ORDER BY visit_count DESC, city) AS INTEGER) AS rank
+FROM c
+"""
