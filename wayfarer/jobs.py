@@ -14,6 +14,9 @@ from wayfarer.session import run_dir
 from wayfarer.sources.raw import read_raw
 from wayfarer.sources.store import materialize
 
+# Clean visit columns that travel sequences are computed from.
+SEQ_COLUMNS = ["city", "user_id", "taken_at"]
+
 
 def clean_pois(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.clean_pois(read_raw(spark, source_dir, "pois"))
@@ -23,8 +26,9 @@ def clean_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.clean_routes(read_raw(spark, source_dir, "routes"))
 
 
-def clean_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.clean_visits(read_raw(spark, source_dir, "visits"))
+def clean_visits(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean visits, limited to ``columns`` (plus the photo id) when given."""
+    return clean.clean_visits(read_raw(spark, source_dir, "visits"), columns)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -47,24 +51,25 @@ def ingest_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- popularity
 
 def top_pois_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.top_pois_by_visits(clean_visits(spark, source_dir), clean_pois(spark, source_dir))
+    return popularity.top_pois_by_visits(clean_visits(spark, source_dir, ["city", "poi_id"]), clean_pois(spark, source_dir))
 
 
 def top_pois_by_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.top_pois_by_frequency(clean_visits(spark, source_dir),
+    return popularity.top_pois_by_frequency(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]),
                                             clean_pois(spark, source_dir))
 
 
 def city_top_pois(spark: SparkSession, source_dir: str, city: str = "Hollin") -> DataFrame:
-    return popularity.city_top_pois(clean_visits(spark, source_dir), clean_pois(spark, source_dir), city)
+    return popularity.city_top_pois(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]), clean_pois(spark, source_dir), city)
 
 
 def theme_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.theme_mix(clean_visits(spark, source_dir))
+    return popularity.theme_mix(clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq"]))
 
 
 def city_theme_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.city_theme_share(clean_visits(spark, source_dir))
+    return popularity.city_theme_share(
+        clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"]))
 
 
 def enriched_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,15 +85,15 @@ def unlisted_poi_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def poi_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.poi_frequency(clean_visits(spark, source_dir))
+    return popularity.poi_frequency(clean_visits(spark, source_dir, ["city", "poi_id"]))
 
 
 def poi_frequency_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.poi_frequency_check(clean_visits(spark, source_dir))
+    return popularity.poi_frequency_check(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]))
 
 
 def approx_top_pois_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_top_pois_by_visits(clean_visits(spark, source_dir), clean_pois(spark, source_dir))
+    return approx.approx_top_pois_by_visits(clean_visits(spark, source_dir, ["city", "poi_id"]), clean_pois(spark, source_dir))
 
 
 # ---------------------------------------------------------------- quality
@@ -100,23 +105,23 @@ def visits_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sequences
 
 def travel_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sequences.travel_sequences(clean_visits(spark, source_dir))
+    return sequences.travel_sequences(clean_visits(spark, source_dir, SEQ_COLUMNS))
 
 
 def sequence_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sequences.sequence_summary(clean_visits(spark, source_dir))
+    return sequences.sequence_summary(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]))
 
 
 def poi_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sequences.poi_transitions(clean_visits(spark, source_dir))
+    return sequences.poi_transitions(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]))
 
 
 def poi_visit_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sequences.poi_visit_durations(clean_visits(spark, source_dir))
+    return sequences.poi_visit_durations(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]))
 
 
 def sequence_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sequences.sequence_rule_violations(clean_visits(spark, source_dir))
+    return sequences.sequence_rule_violations(clean_visits(spark, source_dir, SEQ_COLUMNS + ["seq_id"]))
 
 
 # ---------------------------------------------------------------- derivations
@@ -133,12 +138,12 @@ def derive_visits_from_photos(spark: SparkSession, source_dir: str) -> DataFrame
 
 def build_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Route table built from visited POIs, stored partitioned by city."""
-    df = derive.build_routes(clean_pois(spark, source_dir), clean_visits(spark, source_dir))
+    df = derive.build_routes(clean_pois(spark, source_dir), clean_visits(spark, source_dir, ["city", "poi_id"]))
     return materialize(spark, df, run_dir(spark, "built_routes"))
 
 
 def nearby_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return derive.nearby_routes(clean_pois(spark, source_dir), clean_visits(spark, source_dir))
+    return derive.nearby_routes(clean_pois(spark, source_dir), clean_visits(spark, source_dir, ["city", "poi_id"]))
 
 
 # ---------------------------------------------------------------- routes
@@ -186,37 +191,38 @@ def approx_cost_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- time
 
 def monthly_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.monthly_visits(clean_visits(spark, source_dir))
+    return temporal.monthly_visits(clean_visits(spark, source_dir, ["city", "taken_at"]))
 
 
 def monthly_theme_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.monthly_theme_visits(clean_visits(spark, source_dir))
+    return temporal.monthly_theme_visits(clean_visits(spark, source_dir, ["city", "poi_theme", "taken_at"]))
 
 
 def visits_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.visits_by_weekday(spark, clean_visits(spark, source_dir))
+    return temporal.visits_by_weekday(spark, clean_visits(spark, source_dir, ["taken_at"]))
 
 
 def weekend_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.weekend_split(clean_visits(spark, source_dir))
+    return temporal.weekend_split(clean_visits(spark, source_dir, ["taken_at", "poi_id"]))
 
 
 def daily_average(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.daily_average(clean_visits(spark, source_dir))
+    return temporal.daily_average(clean_visits(spark, source_dir, ["taken_at", "poi_id"]))
 
 
 def theme_weekend_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.theme_weekend_share(clean_visits(spark, source_dir))
+    return temporal.theme_weekend_share(clean_visits(spark, source_dir, ["taken_at", "poi_theme"]))
 
 
 def city_visit_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return temporal.city_visit_share(clean_visits(spark, source_dir))
+    return temporal.city_visit_share(clean_visits(spark, source_dir, ["city", "taken_at", "poi_id"]))
 
 
 # ---------------------------------------------------------------- maps
 
 def poi_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return geo.poi_map_points(clean_pois(spark, source_dir), clean_visits(spark, source_dir))
+    return geo.poi_map_points(clean_pois(spark, source_dir),
+                              clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"]))
 
 
 def city_center(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,15 +245,16 @@ def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def engagement_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.engagement_kpis(clean_visits(spark, source_dir))
+    return profiles.engagement_kpis(clean_visits(spark, source_dir, ["city", "poi_id", "seq_id", "user_id"]))
 
 
 def engagement_kpis_city_scoped(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.engagement_kpis(clean_visits(spark, source_dir), city_scoped=True)
+    return profiles.engagement_kpis(clean_visits(spark, source_dir, ["city", "poi_id", "seq_id", "user_id"]),
+                                    city_scoped=True)
 
 
 def visits_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profiles.visits_profile(clean_visits(spark, source_dir))
+    return profiles.visits_profile(clean_visits(spark, source_dir, ["user_id", "taken_at"]))
 
 
 def pois_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -276,7 +283,7 @@ def visits_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir))
+    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir, ["city", "user_id"]))
 
 
 # ---------------------------------------------------------------- landed files
