@@ -304,3 +304,41 @@ def merge_landed_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     store.initialize(clean_visits(spark, source_dir))
     store.upsert(landing.ingest_landing_files(read_raw(spark, source_dir, "landing_lines")))
     return store.read().select(*clean.VISIT_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams
+
+def landing_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the landed lines of ``source_dir`` through the continuous
+    ingestion (checkpointed, exactly once) and returns the landed rows."""
+    from wayfarer.streaming import landing as landing_streams
+    base = run_dir(spark, "landing_stream")
+    q = landing_streams.start_landing_ingest(
+        landing_streams.landing_stream(spark, source_dir, "landing_lines.parquet"),
+        f"{base}/rows", f"{base}/status", f"{base}/checkpoint")
+    q.awaitTermination()
+    return landing_streams.read_landed_rows(spark, f"{base}/rows")
+
+
+def photo_match_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the photos of ``source_dir`` through continuous POI matching and
+    returns the stored matches."""
+    from wayfarer.streaming import photos as photo_streams
+    base = run_dir(spark, "photo_match_stream")
+    q = photo_streams.start_photo_matching(
+        photo_streams.photo_stream(spark, source_dir, "photos.parquet"), clean_pois(spark, source_dir),
+        f"{base}/matches", f"{base}/checkpoint")
+    q.awaitTermination()
+    return photo_streams.read_matches(spark, f"{base}/matches")
+
+
+def photo_sessions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the photos of ``source_dir`` through continuous sessionization
+    and returns the stored sessions."""
+    from wayfarer.streaming import photos as photo_streams
+    base = run_dir(spark, "photo_sessions_stream")
+    q = photo_streams.start_photo_sessions(
+        photo_streams.photo_stream(spark, source_dir, "photos.parquet"),
+        f"{base}/photos", f"{base}/sessions", f"{base}/checkpoint")
+    q.awaitTermination()
+    return photo_streams.read_sessions(spark, f"{base}/sessions")
