@@ -342,3 +342,12 @@ def photo_sessions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{base}/photos", f"{base}/sessions", f"{base}/checkpoint")
     q.awaitTermination()
     return photo_streams.read_sessions(spark, f"{base}/sessions")
+
+
+def store_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the three clean tables partitioned by city under the shared
+    folder and reports the stored rows per table and city."""
+    from wayfarer.sources.store import store_clean_tables as store_tables
+    tables = {"pois": clean_pois(spark, source_dir), "routes": clean_routes(spark, source_dir),
+              "visits": clean_visits(spark, source_dir)}
+    return store_tables(spark, tables, run_dir(spark, "clean_tables"))

@@ -132,3 +132,9 @@ clean_visits AS (
 INGEST_POIS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_pois"
 INGEST_ROUTES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_routes"
 INGEST_VISITS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_visits"
+
+STORE_CLEAN_TABLES_SQL = CLEAN_TABLES_SQL + """
+SELECT 'pois' AS table_name, city, count(*) AS n_rows FROM clean_pois GROUP BY city
+UNION ALL SELECT 'routes', city, count(*) FROM clean_routes GROUP BY city
+UNION ALL SELECT 'visits', city, count(*) FROM clean_visits GROUP BY city
+"""

@@ -7,18 +7,20 @@ and lets later filters on the partition column skip whole folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = "city",
                       mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_by``.
 
-    The rows are first clustered by the partition columns so that each task
-    writes few files; adaptive execution splits a very large partition value.
-    ``mode='overwrite'`` replaces an earlier copy at ``path``.
+    The rows are first rebalanced by the partition columns so that each task
+    writes few files; unlike ``repartition(city)``, the rebalance lets
+    adaptive execution split a very large city over many tasks (and merge
+    small ones). ``mode='overwrite'`` replaces an earlier copy at ``path``.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(*cols)
+    (df.hint("rebalance", *cols)
        .write.mode(mode)
        .partitionBy(*cols)
        .parquet(path))
@@ -38,3 +40,18 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
     """Write ``df`` partitioned and return the stored copy."""
     write_partitioned(df, path, partition_by)
     return read_stored(spark, path, df)
+
+
+def store_clean_tables(spark: SparkSession, tables: dict[str, DataFrame], base_path: str) -> DataFrame:
+    """Write each clean table to ``base_path/<name>`` partitioned by city
+    (replacing an earlier copy), read the copies back, and report the stored
+    rows per table and city."""
+    counts = []
+    for name, df in tables.items():
+        stored = materialize(spark, df, f"{base_path.rstrip('/')}/{name}")
+        counts.append(stored.groupBy("city").count()
+                      .select(F.lit(name).alias("table_name"), "city", F.col("count").alias("n_rows")))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

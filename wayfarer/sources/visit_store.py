@@ -46,7 +46,7 @@ class VisitStore:
 
     def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
         out = df.select(*LANDED_COLUMNS).withColumn("bucket", self._bucket())
-        writer = out.repartition("bucket").write.mode(mode).partitionBy("bucket")
+        writer = out.hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket")
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
