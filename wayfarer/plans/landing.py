@@ -66,12 +66,13 @@ def file_status(lines: DataFrame) -> DataFrame:
         F.col("bad_line_no").cast("int"))
 
 
-def parse_accepted(lines: DataFrame, status: DataFrame) -> DataFrame:
-    """Clean visit rows of the data lines of accepted files.
+def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str, str]) -> DataFrame:
+    """The data lines of accepted files as text columns named by header.
 
-    Fields are taken by the position of their name in the file's header; a
-    column the header lacks, or a missing trailing field, is null. The time
-    follows the clean-visit rule and other numbers must be integers.
+    ``header_names`` maps upstream header names to output column names. A
+    field is taken by the position of its name in the file's own header; a
+    column the header lacks, or a missing trailing field, is null. Returns
+    ``src_file``, ``line_no`` and one column per output name.
     """
     lines = csv_lines(lines)
     accepted = status.where(F.col("status") == "accepted").select("src_file")
@@ -84,17 +85,24 @@ def parse_accepted(lines: DataFrame, status: DataFrame) -> DataFrame:
         pos = F.array_position(F.col("names"), upstream)
         return F.when(pos > 0, F.try_element_at(F.col("vals"), pos.cast("int")))
 
-    by_name = {clean: field(up) for up, clean in HEADER_NAMES.items()}
-    return data.select(
+    return data.select("src_file", F.col("line_no").cast("int"),
+                       *[field(up).alias(out) for up, out in header_names.items()])
+
+
+def parse_accepted(lines: DataFrame, status: DataFrame) -> DataFrame:
+    """Clean visit rows of the data lines of accepted files. The time follows
+    the clean-visit rule and other numbers must be integers."""
+    f = fields_by_header(lines, status, HEADER_NAMES)
+    return f.select(
         city_from_visit_file(F.col("src_file")).alias("city"),
-        parse_integer(by_name["photo_id"]).alias("photo_id"),
-        by_name["user_id"].alias("user_id"),
-        unix_text_to_timestamp(by_name["taken_at"]).alias("taken_at"),
-        parse_integer(by_name["poi_id"]).alias("poi_id"),
-        by_name["poi_theme"].alias("poi_theme"),
-        parse_integer(by_name["poi_freq"]).alias("poi_freq"),
-        parse_integer(by_name["seq_id"]).alias("seq_id"),
-        "src_file", F.col("line_no").cast("int"))
+        parse_integer(F.col("photo_id")).alias("photo_id"),
+        "user_id",
+        unix_text_to_timestamp(F.col("taken_at")).alias("taken_at"),
+        parse_integer(F.col("poi_id")).alias("poi_id"),
+        "poi_theme",
+        parse_integer(F.col("poi_freq")).alias("poi_freq"),
+        parse_integer(F.col("seq_id")).alias("seq_id"),
+        "src_file", "line_no")
 
 
 def ingest_landing_files(lines: DataFrame) -> DataFrame:
