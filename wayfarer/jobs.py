@@ -351,3 +351,18 @@ def store_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {"pois": clean_pois(spark, source_dir), "routes": clean_routes(spark, source_dir),
               "visits": clean_visits(spark, source_dir)}
     return store_tables(spark, tables, run_dir(spark, "clean_tables"))
+
+
+# ---------------------------------------------------------------- more analyses
+
+def hourly_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.hourly_visits(clean_visits(spark, source_dir, ["city", "taken_at"]))
+
+
+def theme_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.theme_transitions(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id", "poi_theme"]))
+
+
+def route_profit_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.route_profit_check(clean_routes(spark, source_dir),
+                                     clean_visits(spark, source_dir, ["city", "poi_id"]))

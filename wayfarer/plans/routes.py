@@ -127,6 +127,21 @@ def route_checks(routes: DataFrame, pois: DataFrame, tolerance_m: float = 1.0) -
                     cost_ok.alias("cost_ok"), category_ok.alias("category_ok"))
 
 
+def route_profit_check(routes: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each route's stored profit against its destination's visit count
+    recomputed from the visit table (0 when the destination has no visits),
+    with the difference; shows how far the route snapshot has drifted.
+
+    The visit counts are one row per POI, counted partially in every task and
+    joined to the routes as a size-checked broadcast."""
+    counts = dimension(visits.groupBy("city", F.col("poi_id").alias("dst"))
+                       .agg(F.count(F.lit(1)).alias("dst_visits")))
+    j = routes.join(counts, ["city", "dst"], "left")
+    n = F.coalesce(F.col("dst_visits"), F.lit(0)).cast("long")
+    return j.select("city", "src", "dst", "profit", n.alias("dst_visits"),
+                    (F.col("profit") - n).alias("difference"))
+
+
 # Reference SQL (DuckDB) of the analyses above, over the raw tables.
 COST_MATRIX_SQL = CLEAN_TABLES_SQL + """
 , grid AS (SELECT c.category, t.city FROM (SELECT DISTINCT category FROM clean_routes WHERE category IS NOT NULL) c
@@ -198,3 +213,9 @@ FROM clean_routes r
 LEFT JOIN clean_pois s ON s.city = r.city AND s.poi_id = r.src
 LEFT JOIN clean_pois d ON d.city = r.city AND d.poi_id = r.dst
 """.replace("HAVERSINE", "2 * 6378137.0 * asin(sqrt(least(1.0, pow(sin(radians(d.lat - s.lat) / 2), 2) + cos(radians(s.lat)) * cos(radians(d.lat)) * pow(sin(radians(d.lon - s.lon) / 2), 2))))")
+
+ROUTE_PROFIT_CHECK_SQL = CLEAN_TABLES_SQL + """
+, cnt AS (SELECT city, poi_id AS dst, count(*) AS n FROM clean_visits GROUP BY 1, 2)
+SELECT r.city, r.src, r.dst, r.profit, coalesce(c.n, 0) AS dst_visits, r.profit - coalesce(c.n, 0) AS difference
+FROM clean_routes r LEFT JOIN cnt c ON r.city = c.city AND r.dst = c.dst
+"""

@@ -105,6 +105,13 @@ def city_visit_share(visits: DataFrame) -> DataFrame:
     return ranked.select("city", "visit_count", "pct", F.col("rank").cast("int"))
 
 
+def hourly_visits(visits: DataFrame) -> DataFrame:
+    """Timed visits per city and UTC hour of day (0-23): the daily rhythm
+    of each city. Hours without visits have no row."""
+    return timed(visits).groupBy("city", F.hour("taken_at").cast("int").alias("hour")) \
+        .agg(F.count(F.lit(1)).alias("visit_count"))
+
+
 # Reference SQL (DuckDB) of the analyses above, over the raw tables.
 MONTHLY_VISITS_SQL = CLEAN_TABLES_SQL + """
 SELECT city, CAST(date_trunc('month', taken_at) AS DATE) AS month, count(*) AS visit_count
@@ -157,3 +164,8 @@ SELECT city, visit_count, round_even(100.0 * visit_count / sum(visit_count) OVER
        CAST(row_number() OVER (ORDER BY visit_count DESC, city) AS INTEGER) AS rank
 FROM c
 """
+
+HOURLY_VISITS_SQL = CLEAN_TABLES_SQL + """
+SELECT city, CAST(hour(taken_at) AS INTEGER) AS hour, count(*) AS visit_count
+FROM clean_visits WHERE taken_at IS NOT NULL GROUP BY 1, 2
+"""
