@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfarer.session import shared_dir
+
 # A dimension table with at most this many rows is broadcast to the tasks of
 # the fact table; a larger one is joined by the planner's own strategy.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -17,10 +19,19 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
     """Mark a dimension table for broadcast after checking that its size is
     bounded. Beyond the bound the table is returned unmarked, and the join is
-    planned as a shuffle join (with adaptive skew handling)."""
+    planned as a shuffle join (with adaptive skew handling).
+
+    ``materialize=True`` is for small tables aggregated from a large one (say
+    visit counts per POI): the table is written once to the shared checkpoint
+    folder, so the size check and the join read that copy instead of
+    aggregating the large table twice.
+    """
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 

@@ -119,7 +119,7 @@ def poi_frequency(visits: DataFrame) -> DataFrame:
     so the visit rows are never shuffled and a very popular POI is no hot
     partition.
     """
-    counts = dimension(poi_visit_counts(visits))
+    counts = dimension(poi_visit_counts(visits), materialize=True)
     return visits.select("photo_id", "city", "poi_id").join(counts, ["city", "poi_id"], "left") \
         .select("photo_id", "city", "poi_id", "poi_freq")
 

@@ -135,7 +135,7 @@ def route_profit_check(routes: DataFrame, visits: DataFrame) -> DataFrame:
     The visit counts are one row per POI, counted partially in every task and
     joined to the routes as a size-checked broadcast."""
     counts = dimension(visits.groupBy("city", F.col("poi_id").alias("dst"))
-                       .agg(F.count(F.lit(1)).alias("dst_visits")))
+                       .agg(F.count(F.lit(1)).alias("dst_visits")), materialize=True)
     j = routes.join(counts, ["city", "dst"], "left")
     n = F.coalesce(F.col("dst_visits"), F.lit(0)).cast("long")
     return j.select("city", "src", "dst", "profit", n.alias("dst_visits"),
