@@ -12,9 +12,9 @@ kept once. The city comes from the file name of each row.
 
 Upstream files repeat rows only as exact copies, and copies share their key
 (``photo_id`` for visits and photos, ``(src_file, poi_id)`` for POIs and
-``(src_file, src, dst)`` for routes). So de-duplicating the key together with
-only the columns a query uses gives the same rows as a whole-row
-``distinct`` while shuffling less.
+``(src_file, src, dst)`` for routes). So de-duplicating on the key gives the
+same rows as a whole-row ``distinct``, and Spark prunes the shuffle down to
+the columns a query uses.
 """
 
 from __future__ import annotations
@@ -73,13 +73,14 @@ def clean_visits(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     with the city from the file name and Unix-second text as a timestamp.
 
     ``columns`` limits the result to the clean columns a caller needs (the
-    photo id is always kept). Since copies share their photo id, a plain
-    ``distinct`` over (photo_id, needed columns) drops exactly the repeats, and
-    it shuffles only those columns, with hash aggregation on both sides.
+    photo id is always kept). De-duplication is by photo id, since copies
+    share it; Spark then shuffles only the raw columns the kept clean columns
+    are derived from, and the text parsing runs once per distinct row, after
+    the shuffle.
     """
     wanted = VISIT_COLUMNS if columns is None else \
         [c for c in VISIT_COLUMNS if c in set(columns) or c in VISIT_KEY]
-    return visit_city_and_time(raw).select(*wanted).distinct()
+    return visit_city_and_time(raw.dropDuplicates(VISIT_KEY)).select(*wanted)
 
 
 # Reference SQL (DuckDB dialect) of the cleaning rules, as a WITH prefix over
