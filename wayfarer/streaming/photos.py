@@ -7,8 +7,8 @@ key, so that each micro-batch touches only a few partitions.
 Repeated deliveries: a photo id already in the store is dropped by an
 anti-join against the touched buckets of the store, so replaying a batch
 after a stop adds nothing twice. Late uploads (taken long before upload)
-need no watermark: matching is per photo, and sessions of a user are
-recomputed from all of that user's stored photos.
+need no watermark: matching is per photo, and a late photo re-forms only the
+stored sessions within the session gap of it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfarer.functions.time import unix_seconds_to_timestamp
+from wayfarer.functions.time import epoch_micros, unix_seconds_to_timestamp
 from wayfarer.operators.segments import gap_break, segment
 from wayfarer.plans.derive import MATCH_RADIUS_M, match_photos_to_pois
 from wayfarer.session import shared_dir
@@ -118,19 +118,72 @@ def sessions_of(photos: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
         F.count(F.lit(1)).alias("n_photos")).select(*SESSION_COLUMNS)
 
 
+DAY_US = 86_400 * 1_000_000
+
+
+def _days(lo_us: F.Column, hi_us: F.Column) -> F.Column:
+    """Every UTC day number from the one holding ``lo_us`` to the one
+    holding ``hi_us`` (microseconds since the epoch)."""
+    return F.sequence(F.floor(lo_us / F.lit(DAY_US)), F.floor(hi_us / F.lit(DAY_US)))
+
+
+def update_sessions(batch_photos: DataFrame, stored_photos: DataFrame, stored_sessions: DataFrame,
+                    gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The sessions that change when ``batch_photos`` arrive, and the sessions
+    they replace.
+
+    A stored session is affected when some arriving photo of its user lies
+    less than ``gap_seconds`` before its start or after its end (or inside it).
+    Its photos and the arriving photos are sessionized again; every other
+    session is at least the gap away from all of them and stays as it is.
+    Sessions and photos meet on (user, day) keys, never by pairing all of a
+    user's sessions with all of the user's photos.
+
+    Returns the new sessions (``SESSION_COLUMNS``) and the replaced ones
+    (``user_id``, ``session_start``).
+    """
+    gap_us = int(gap_seconds) * 1_000_000
+    shared_dir(batch_photos.sparkSession)
+
+    arriving = batch_photos.select("photo_id", "user_id", "taken_at",
+                                   epoch_micros(F.col("taken_at")).alias("t")).checkpoint()
+    sess = stored_sessions.select("user_id", "session_start", "session_end",
+                                  epoch_micros(F.col("session_start")).alias("s0"),
+                                  epoch_micros(F.col("session_end")).alias("s1"))
+    # Sessions register every day within the gap of their span; photos their day.
+    reach = sess.select("*", F.explode(_days(F.col("s0") - F.lit(gap_us), F.col("s1") + F.lit(gap_us)))
+                        .alias("day"))
+    photo_days = arriving.select("user_id", "t", F.floor(F.col("t") / F.lit(DAY_US)).alias("day"))
+    near = (reach.join(photo_days, ["user_id", "day"], "inner")
+            .where((F.col("t") > F.col("s0") - F.lit(gap_us)) & (F.col("t") < F.col("s1") + F.lit(gap_us))))
+    affected = near.select("user_id", "session_start", "s0", "s1").distinct().checkpoint()
+    # The stored photos of the affected sessions, found by (user, day) again.
+    spans = affected.select("user_id", "s0", "s1", F.explode(_days(F.col("s0"), F.col("s1"))).alias("day"))
+    old = (stored_photos.select("photo_id", "user_id", "taken_at",
+                                epoch_micros(F.col("taken_at")).alias("t"))
+           .withColumn("day", F.floor(F.col("t") / F.lit(DAY_US)))
+           .join(spans, ["user_id", "day"], "inner")
+           .where(F.col("t").between(F.col("s0"), F.col("s1")))
+           .select("photo_id", "user_id", "taken_at"))
+    region = old.unionByName(arriving.select("photo_id", "user_id", "taken_at")).dropDuplicates(["photo_id"])
+    return sessions_of(region, gap_seconds), affected.select("user_id", "session_start")
+
+
 def start_photo_sessions(photos: DataFrame, photos_path: str, sessions_path: str, checkpoint_path: str,
                          gap_seconds: int = SESSION_GAP_SECONDS, n_buckets: int = DEFAULT_BUCKETS,
                          available_now: bool = True) -> StreamingQuery:
     """Keep per-user sessions of the arriving photos up to date.
 
     Each batch stores its new photos (one row per photo id; photos without a
-    time are ignored), then recomputes the sessions of every user bucket the
-    batch touched from the stored photos and overwrites those buckets of the
-    session table. A late photo that closes a gap therefore merges two
-    sessions. The touched buckets come from the batch's input, so a replayed
-    batch recomputes the same buckets.
+    time are ignored) and replaces only the sessions within the gap of an
+    arriving photo (``update_sessions``), so a late photo that closes a gap
+    merges two sessions, and a batch costs in proportion to the photos it
+    brings and the sessions they touch. The session table is rewritten per
+    user bucket. The affected sessions are found from the batch's input, not
+    from what is new, so a replayed batch gives the same table.
     """
     ensure_store(photos.sparkSession, photos_path, PHOTO_SCHEMA)
+    ensure_store(photos.sparkSession, sessions_path, SESSION_SCHEMA)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -147,9 +200,14 @@ def start_photo_sessions(photos: DataFrame, photos_path: str, sessions_path: str
         known = _stored(spark, photos_path, PHOTO_SCHEMA, buckets).select("photo_id", "bucket")
         new = timed.join(known, ["bucket", "photo_id"], "left_anti")
         new.write.mode("append").partitionBy("bucket").parquet(photos_path)
-        stored = spark.read.schema(PHOTO_SCHEMA).parquet(photos_path).where(F.col("bucket").isin(buckets))
-        sessions = sessions_of(stored, gap_seconds).withColumn("bucket", _bucket("user_id", n_buckets))
-        (sessions.checkpoint()
+        stored_photos = _stored(spark, photos_path, PHOTO_SCHEMA, buckets)
+        stored_sessions = _stored(spark, sessions_path, SESSION_SCHEMA, buckets)
+        fresh, replaced = update_sessions(timed.drop("bucket"), stored_photos, stored_sessions, gap_seconds)
+        kept = stored_sessions.join(replaced, ["user_id", "session_start"], "left_anti")
+        result = kept.select(*SESSION_COLUMNS).unionByName(fresh) \
+            .withColumn("bucket", _bucket("user_id", n_buckets))
+        # Cut the lineage to the session table before overwriting its buckets.
+        (result.checkpoint()
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(sessions_path))
 
