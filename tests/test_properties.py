@@ -72,8 +72,20 @@ def test_approx_quartiles_and_centres_within_bounds(spark, small_dir):
     assert q.lower == q.q1 - 1.5 * (q.q3 - q.q1) and q.upper == q.q3 + 1.5 * (q.q3 - q.q1)
     p = jobs.clean_pois(spark, small_dir).toPandas()
     for row in approx.approx_city_center(jobs.clean_pois(spark, small_dir)).collect():
-        lat = p[(p.city == row.city) & p.lat.notna()].lat
-        assert lat.quantile(0.49, interpolation="lower") <= row.lat <= lat.quantile(0.51, interpolation="higher")
+        for c in ("lat", "lon"):
+            v = p[(p.city == row.city) & p[c].notna()][c]
+            assert v.quantile(0.49) - 1e-9 <= row[c] <= v.quantile(0.51) + 1e-9
+
+
+def test_approx_centre_of_large_skewed_group(spark):
+    rnd = random.Random(3)
+    # Made-up coordinates: one city with many points and a heavy tail.
+    vals = [rnd.lognormvariate(0, 2) for _ in range(50_001)] + [5.0] * 20_000
+    df = spark.createDataFrame([("A", v, -v) for v in vals], "city string, lat double, lon double")
+    row = approx.approx_city_center(df).first()
+    s = pd.Series(vals)
+    assert s.quantile(0.49) <= row.lat <= s.quantile(0.51)
+    assert (-s).quantile(0.49) <= row.lon <= (-s).quantile(0.51)
 
 
 def test_heavy_hitters_within_bound(spark):

@@ -3,7 +3,7 @@ group in one place (distinct counts, medians, quantiles, top lists)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.operators.heavy_hitters import misra_gries
@@ -26,10 +26,17 @@ def approx_distinct_users_per_city(visits: DataFrame, rsd: float = DISTINCT_RSD)
 
 
 def approx_city_center(pois: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate median latitude and longitude per city (quantile sketches)."""
-    return pois.groupBy("city").agg(
-        F.percentile_approx("lat", 0.5, accuracy).alias("lat"),
-        F.percentile_approx("lon", 0.5, accuracy).alias("lon"))
+    """Approximate median latitude and longitude per city (quantile sketches).
+
+    Each coordinate is the mean of the sketch's 49.5% and 50.5% points. For a
+    small city these are the two middle values (so the result is the exact
+    median); for a large one both lie within half a percent of the middle
+    rank, well inside the 49%-51% band, and so does their mean.
+    """
+    def centre(c: str) -> Column:
+        q = F.percentile_approx(c, [0.495, 0.505], accuracy)
+        return ((q[0] + q[1]) / F.lit(2.0)).alias(c)
+    return pois.groupBy("city").agg(centre("lat"), centre("lon"))
 
 
 def approx_cost_quartiles(routes: DataFrame, factor: float = IQR_FACTOR,
