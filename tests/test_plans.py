@@ -24,7 +24,7 @@ PURE_JOBS = [
     "visits_profile", "pois_profile", "routes_profile", "city_kpis", "user_city_activity",
     "list_cities", "visits_preview", "theme_colors", "ingest_landing_files", "landing_rejects",
     "approx_distinct_users_per_city", "approx_city_center", "approx_cost_quartiles",
-    "approx_top_pois_by_visits",
+    "approx_top_pois_by_visits", "user_home_city", "daily_active_users",
 ]
 
 # Per-task summaries in pandas are the point of this one analysis.

@@ -366,3 +366,11 @@ def theme_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def route_profit_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return routes.route_profit_check(clean_routes(spark, source_dir),
                                      clean_visits(spark, source_dir, ["city", "poi_id"]))
+
+
+def user_home_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.user_home_city(clean_visits(spark, source_dir, ["user_id", "city"]))
+
+
+def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return temporal.daily_active_users(clean_visits(spark, source_dir, ["city", "user_id", "taken_at"]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.display import THEME_COLORS, theme_color
@@ -130,6 +130,23 @@ def theme_colors(pois: DataFrame) -> DataFrame:
         .select("theme", theme_color(F.col("theme")).alias("color"))
 
 
+def user_home_city(visits: DataFrame) -> DataFrame:
+    """Per user, the city with most of their visits (ties to the smaller city
+    name), its visit count, and how many cities the user visited; separates
+    locals from travellers.
+
+    The ranking window runs per user over the user's per-city counts, at most
+    one row per city, never over the user's visit rows.
+    """
+    per_city = visits.groupBy("user_id", "city").agg(F.count(F.lit(1)).alias("n_visits"))
+    w = Window.partitionBy("user_id")
+    ranked = per_city.select(
+        "user_id", "city", "n_visits", F.count(F.lit(1)).over(w).alias("n_cities"),
+        F.row_number().over(w.orderBy(F.desc("n_visits"), F.asc("city"))).alias("_r"))
+    return ranked.where(F.col("_r") == 1).select(
+        "user_id", F.col("city").alias("home_city"), "n_visits", "n_cities")
+
+
 # Reference SQL (DuckDB) of the analyses above, over the raw tables.
 HEADLINE_KPIS_SQL = CLEAN_TABLES_SQL + """
 SELECT (SELECT count(DISTINCT city) FROM clean_pois) AS n_cities,
@@ -203,3 +220,10 @@ THEME_COLORS_SQL = CLEAN_TABLES_SQL + """
 SELECT t.theme, c.color FROM (SELECT DISTINCT theme FROM clean_pois WHERE theme IS NOT NULL) t
 LEFT JOIN colors c ON t.theme = c.theme
 """.replace("COLOR_ROWS", ", ".join(f"('{t}', '{c}')" for t, c in THEME_COLORS.items()))
+
+USER_HOME_CITY_SQL = CLEAN_TABLES_SQL + """
+, pc AS (SELECT user_id, city, count(*) AS n_visits FROM clean_visits GROUP BY 1, 2),
+r AS (SELECT *, count(*) OVER (PARTITION BY user_id) AS n_cities,
+             row_number() OVER (PARTITION BY user_id ORDER BY n_visits DESC, city) AS rn FROM pc)
+SELECT user_id, city AS home_city, n_visits, n_cities FROM r WHERE rn = 1
+"""

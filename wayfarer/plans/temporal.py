@@ -112,6 +112,13 @@ def hourly_visits(visits: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visit_count"))
 
 
+def daily_active_users(visits: DataFrame) -> DataFrame:
+    """Per city and UTC date with timed visits: distinct users and visits,
+    the audience behind the daily averages."""
+    return timed(visits).groupBy("city", F.to_date("taken_at").alias("date")).agg(
+        F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n_visits"))
+
+
 # Reference SQL (DuckDB) of the analyses above, over the raw tables.
 MONTHLY_VISITS_SQL = CLEAN_TABLES_SQL + """
 SELECT city, CAST(date_trunc('month', taken_at) AS DATE) AS month, count(*) AS visit_count
@@ -169,3 +176,8 @@ HOURLY_VISITS_SQL = CLEAN_TABLES_SQL + """
 SELECT city, CAST(hour(taken_at) AS INTEGER) AS hour, count(*) AS visit_count
 FROM clean_visits WHERE taken_at IS NOT NULL GROUP BY 1, 2
 """
+
+DAILY_ACTIVE_USERS_SQL = CLEAN_TABLES_SQL + """
+SELECT city, CAST(taken_at AS DATE) AS date, count(DISTINCT user_id) AS n_users, count(*) AS n_visits
+FROM clean_visits WHERE taken_at IS NOT NULL GROUP BY 1, 2
+"""
