@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,28 +40,25 @@ def misra_gries(df: DataFrame, group: str, key: str, capacity: int) -> DataFrame
             return
         pdf = pd.concat(parts, ignore_index=True)
         counts = pdf.groupby([group, key], sort=False).size().rename("c").reset_index()
-        totals = counts.groupby(group, sort=False)["c"].sum().rename("n_rows")
+        totals = counts.groupby(group, sort=False)["c"].sum().rename("n_rows").reset_index()
         counts = counts.sort_values([group, "c"], ascending=[True, False], kind="stable")
         counts["r"] = counts.groupby(group, sort=False).cumcount()
         cut = counts[counts["r"] == cap].set_index(group)["c"].rename("cut")
         kept = counts[counts["r"] < cap].join(cut, on=group)
         kept["est"] = kept["c"] - kept["cut"].fillna(0).astype("int64")
-        kept = kept[kept["est"] > 0].join(totals, on=group)
-        # Every group sends its row total even when no counter survives.
-        rest = totals.reset_index()
-        rest = rest[~rest[group].isin(kept[group])]
+        kept = kept[kept["est"] > 0]
+        # Counter rows, plus one row per group carrying this task's row total.
         out = pd.concat([
-            kept[[group, key, "est", "n_rows"]],
-            rest.assign(**{key: None, "est": 0})[[group, key, "est", "n_rows"]],
+            kept.assign(n_rows=0)[[group, key, "est", "n_rows"]],
+            totals.assign(**{key: None, "est": 0})[[group, key, "est", "n_rows"]],
         ], ignore_index=True)
         yield out.astype({"est": "int64", "n_rows": "int64"})
 
     rows = df.select(group, key).where(F.col(group).isNotNull() & F.col(key).isNotNull())
     partial = rows.mapInPandas(summarize, out_schema)
-    # n_rows is per task; the same task total rides on each of its counters,
-    # so the group's size is summed over one row per (task, group).
-    partial = partial.withColumn("_task", F.spark_partition_id())
-    sizes = partial.groupBy(group, "_task").agg(F.max("n_rows").alias("n_rows")) \
-        .groupBy(group).agg(F.sum("n_rows").alias("n_group"))
-    ests = partial.where(F.col(key).isNotNull()).groupBy(group, key).agg(F.sum("est").alias("est"))
-    return ests.join(sizes, group, "inner").select(group, key, "est", "n_group")
+    # One aggregation merges the task summaries; the group totals ride along
+    # as rows with a null key and are spread over the group by a window over
+    # the merged counters (at most tasks x capacity rows per group).
+    merged = partial.groupBy(group, key).agg(F.sum("est").alias("est"), F.sum("n_rows").alias("n_rows"))
+    n_group = F.sum("n_rows").over(Window.partitionBy(group))
+    return merged.select(group, key, "est", n_group.alias("n_group")).where(F.col(key).isNotNull())

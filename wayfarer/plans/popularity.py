@@ -75,9 +75,11 @@ def theme_mix(visits: DataFrame) -> DataFrame:
     """City-by-theme totals of stored frequency in long form, over the full
     grid of cities and themes present; an empty cell is 0. Themes compare
     exactly ('park' and 'Park' are two themes)."""
-    themed = visits.where(F.col("poi_theme").isNotNull()).select("city", "poi_theme")
-    grid = full_grid(themed, "city", "poi_theme")
-    totals = theme_frequencies(visits)
+    # The totals (one row per city and theme present) are materialized once;
+    # the grid's cities and themes are exactly those present in them, so the
+    # visit table is read a single time.
+    totals = dimension(theme_frequencies(visits), materialize=True)
+    grid = full_grid(totals, "city", "poi_theme")
     return (grid.join(totals, ["city", "poi_theme"], "left")
             .select("city", "poi_theme",
                     F.coalesce(F.col("total_freq"), F.lit(0)).cast("long").alias("total_freq")))
