@@ -8,11 +8,12 @@ rule as for the original per-city files); a shorter line is padded with nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.text import city_from_visit_file, parse_integer
 from wayfarer.functions.time import unix_text_to_timestamp
+from wayfarer.operators.tables import dimension
 from wayfarer.plans.clean import VISIT_COLUMNS
 from wayfarer.plans.clean import CLEAN_TABLES_SQL, UNIX_TEXT_SQL
 
@@ -42,43 +43,63 @@ def csv_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("src_file").endswith(".csv"))
 
 
-def file_status(lines: DataFrame) -> DataFrame:
-    """One row per landed CSV file: line counts, accepted or rejected, and the
-    first line with more fields than the header.
+def _field_count(line: Column) -> Column:
+    """One more than the number of ';' in the line."""
+    return F.length(line) - F.length(F.regexp_replace(line, ";", "")) + F.lit(1)
+
 
-    A line's field count is one more than its number of ';'. The header's
-    count is joined to every line of its file; the file is then one group of
-    a partial aggregation, so a very large file is no single hot task.
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per landed CSV file: line counts, status, first over-long line and the
+    header line (``header_line``), from one pass over the lines.
+
+    The lines are first reduced to one row per (file, field count) with the
+    smallest line number and the header text; everything else is worked out
+    on that small table (a window per file sees only its few distinct field
+    counts). So the lines are never shuffled, and a very large file is no hot
+    task: its lines collapse in each task's partial aggregation.
     """
     lines = csv_lines(lines)
-    n_fields = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), ";", "")) + F.lit(1)
-    counted = lines.select("src_file", "line_no", n_fields.alias("n_fields"))
-    header = counted.where(F.col("line_no") == 1) \
-        .select("src_file", F.col("n_fields").alias("header_fields"))
-    j = counted.join(header, "src_file", "left")
-    too_long = (F.col("line_no") > 1) & (F.col("n_fields") > F.col("header_fields"))
-    agg = j.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.min(F.when(too_long, F.col("line_no"))).alias("bad_line_no"))
+    is_header = F.col("line_no") == 1
+    shapes = lines.groupBy("src_file", _field_count(F.col("line")).alias("n_fields")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(~is_header, F.col("line_no"))).alias("first_line_no"),
+        F.max(F.when(is_header, F.col("line"))).alias("header_line"))
+    per_file = Window.partitionBy("src_file")
+    header_fields = F.max(F.when(F.col("header_line").isNotNull(), F.col("n_fields"))).over(per_file)
+    shapes = shapes.withColumn("header_fields", header_fields)
+    too_long = F.col("n_fields") > F.col("header_fields")
+    agg = shapes.groupBy("src_file").agg(
+        F.sum("n").alias("n_lines"),
+        F.min(F.when(too_long, F.col("first_line_no"))).alias("bad_line_no"),
+        F.max("header_line").alias("header_line"))
     return agg.select(
         "src_file", "n_lines", (F.col("n_lines") - F.lit(1)).alias("n_data_lines"),
         F.when(F.col("bad_line_no").isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        F.col("bad_line_no").cast("int"))
+        F.col("bad_line_no").cast("int"), "header_line")
+
+
+def file_status(lines: DataFrame) -> DataFrame:
+    """One row per landed CSV file: line counts, accepted or rejected, and the
+    first line with more fields than the header (line 1). Short lines do not
+    reject a file."""
+    return file_report(lines).drop("header_line")
 
 
 def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str, str]) -> DataFrame:
     """The data lines of accepted files as text columns named by header.
 
+    ``status`` is a ``file_report`` (it carries each file's header line).
     ``header_names`` maps upstream header names to output column names. A
     field is taken by the position of its name in the file's own header; a
     column the header lacks, or a missing trailing field, is null. Returns
     ``src_file``, ``line_no`` and one column per output name.
+
+    The accepted headers (one row per file) are a size-checked broadcast, so
+    the data lines stream past them without a shuffle.
     """
-    lines = csv_lines(lines)
-    accepted = status.where(F.col("status") == "accepted").select("src_file")
-    header = lines.where(F.col("line_no") == 1).select("src_file", _fields(F.col("line")).alias("names"))
-    header = header.join(accepted, "src_file", "left_semi")
-    data = lines.where(F.col("line_no") > 1).join(header, "src_file", "inner")
+    headers = dimension(status.where(F.col("status") == "accepted")
+                        .select("src_file", _fields(F.col("header_line")).alias("names")))
+    data = csv_lines(lines).where(F.col("line_no") > 1).join(headers, "src_file", "inner")
     data = data.select("src_file", "line_no", "names", _fields(F.col("line")).alias("vals"))
 
     def field(upstream: str) -> Column:
@@ -90,8 +111,9 @@ def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str
 
 
 def parse_accepted(lines: DataFrame, status: DataFrame) -> DataFrame:
-    """Clean visit rows of the data lines of accepted files. The time follows
-    the clean-visit rule and other numbers must be integers."""
+    """Clean visit rows of the data lines of accepted files (``status`` is a
+    ``file_report``). The time follows the clean-visit rule and other numbers
+    must be integers."""
     f = fields_by_header(lines, status, HEADER_NAMES)
     return f.select(
         city_from_visit_file(F.col("src_file")).alias("city"),
@@ -108,7 +130,7 @@ def parse_accepted(lines: DataFrame, status: DataFrame) -> DataFrame:
 def ingest_landing_files(lines: DataFrame) -> DataFrame:
     """Clean visit rows of every accepted landed CSV file, one per data line,
     keyed by (src_file, line_no)."""
-    return parse_accepted(lines, file_status(lines))
+    return parse_accepted(lines, file_report(lines))
 
 
 def merge_visits(current: DataFrame, landed: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.text import parse_decimal, parse_integer
-from wayfarer.plans.landing import fields_by_header, file_status
+from wayfarer.plans.landing import fields_by_header, file_report
 
 # Upstream header name and raw column of every table, in file order.
 UPSTREAM_COLUMNS = {
@@ -153,10 +153,10 @@ def read_zip_archives(spark: SparkSession, archives: str, table: str,
     lines = read_zip_lines(spark, archives).where(F.col("member").rlike(pattern)).select(
         F.concat_ws("!", "archive", "src_file").alias("_key"), "src_file", "line_no", "line")
     keyed = lines.select(F.col("_key").alias("src_file"), "line_no", "line")
-    status = file_status(keyed)
+    report = file_report(keyed)
     header_names = {up: out for up, out in UPSTREAM_COLUMNS[table]}
-    fields = fields_by_header(keyed, status, header_names)
+    fields = fields_by_header(keyed, report, header_names)
     names = [out for _, out in UPSTREAM_COLUMNS[table]]
     member = F.regexp_extract(F.col("src_file"), r"!([^!]*)$", 1)
     raw = fields.select(*[_typed(c) for c in names], member.alias("src_file"))
-    return raw, status
+    return raw, report.drop("header_line")

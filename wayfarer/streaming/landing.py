@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wayfarer.plans.landing import LANDED_COLUMNS, file_status, parse_accepted
+from wayfarer.plans.landing import LANDED_COLUMNS, file_report, parse_accepted
+from wayfarer.session import shared_dir
 from wayfarer.sources.raw import RAW_SCHEMAS
 
 STATUS_COLUMNS = ["src_file", "n_lines", "n_data_lines", "status", "bad_line_no"]
@@ -45,10 +46,11 @@ def start_landing_ingest(lines: DataFrame, rows_path: str, status_path: str,
     """Start ingesting the stream ``lines`` into the two tables."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        shared_dir(batch.sparkSession)
         batch = batch.persist()
-        status = file_status(batch)
-        _write_batch(status.select(*STATUS_COLUMNS), status_path, batch_id)
-        _write_batch(parse_accepted(batch, status).select(*LANDED_COLUMNS), rows_path, batch_id)
+        report = file_report(batch).checkpoint()
+        _write_batch(report.select(*STATUS_COLUMNS), status_path, batch_id)
+        _write_batch(parse_accepted(batch, report).select(*LANDED_COLUMNS), rows_path, batch_id)
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
