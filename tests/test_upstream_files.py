@@ -45,6 +45,7 @@ def test_csv_folders_load_to_clean_tables(spark):
     _write(pois_dir, "POI-Aa.csv", POI_FILE)
     _write(pois_dir, "places.csv", PLACES_FILE)
     _write(pois_dir, "README.txt", "notes, not data\n")
+    _write(os.path.join(pois_dir, "nested-copy"), "POI-Aa.csv", POI_FILE)
     _write(routes_dir, "costProfCat-AaPOI-all.csv", ROUTE_FILE)
     for name, text in VISITS.items():
         _write(visits_dir, name, text)
