@@ -47,8 +47,14 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """TIMESTAMP_NTZ to microseconds since the epoch."""
-    return F.timestamp_diff("MICROSECOND", epoch(), ts)
+    """TIMESTAMP_NTZ to microseconds since the epoch, from its calendar date
+    and time-of-day fields. (``timestamp_diff`` would pass through the session
+    time zone and shift wall-clock times that do not exist there, such as
+    02:30 on a spring-forward day.)"""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("long")
+    return (days * F.lit(86_400_000_000) + minutes * F.lit(60_000_000)
+            + (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long"))
 
 
 def is_weekend(ts: Column) -> Column:
