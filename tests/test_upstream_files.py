@@ -71,14 +71,33 @@ def test_csv_folders_load_to_clean_tables(spark):
     assert str(visits[4].taken_at) == "1970-01-01 00:00:00"
 
 
-def test_csv_folder_rejects_reordered_header(spark):
+def test_csv_folder_aligns_reordered_and_missing_columns(spark):
     folder = tempfile.mkdtemp(prefix="reordered-")
     _write(folder, "POI-Aa.csv", "poiName;poiID;lat;long;theme\nOld_Gate;2;0;0;Museum\n")
-    raw, _ = read_csv_folder(spark, folder, "pois")
+    _write(folder, "POI-Bb.csv", "poiID;poiName;theme\n5;Big_Zoo;Zoo\n\n")
+    raw, bad = read_csv_folder(spark, folder, "pois")
+    assert bad.count() == 0
+    assert sorted(tuple(r) for r in clean.clean_pois(raw).collect()) == [
+        ("Aa", 2, "Old Gate", 0.0, 0.0, "Museum"), ("Bb", 5, "Big Zoo", None, None, "Zoo")]
+
+
+def test_strict_csv_reader_rejects_reordered_header(spark):
+    folder = tempfile.mkdtemp(prefix="reordered-")
+    _write(folder, "POI-Aa.csv", "poiName;poiID;lat;long;theme\nOld_Gate;2;0;0;Museum\n")
+    raw, _ = read_csv_folder(spark, folder, "pois", align_by_header=False)
     with pytest.raises(Exception):
         raw.collect()
 
 
+def test_strict_csv_reader_loads_upstream_layout(spark):
+    folder = tempfile.mkdtemp(prefix="strict-")
+    _write(folder, "costProfCat-AaPOI-all.csv", ROUTE_FILE)
+    _write(folder, "userVisits-Bb.csv", "")
+    raw, bad = read_csv_folder(spark, folder, "routes", align_by_header=False)
+    assert sorted(tuple(r) for r in clean.clean_routes(raw).collect()) == [
+        ("Aa", 1, 2, 1113.19, 2, "Museum"), ("Aa", 2, 1, 1113.19, 2, "Park")]
+
+
 def test_zip_archives_bind_columns_by_header(spark):
     base = tempfile.mkdtemp(prefix="zips-")
     with zipfile.ZipFile(os.path.join(base, "one.zip"), "w") as z:

@@ -31,7 +31,7 @@ HEADER_NAMES = {
 LANDED_COLUMNS = VISIT_COLUMNS + ["src_file", "line_no"]
 
 
-def _fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     """The ';'-separated fields of a line, unquoted, empty ones as null."""
     quoted = r'^"(.*)"$'
     return F.transform(F.split(line, ";", -1), lambda f: F.nullif(
@@ -98,9 +98,9 @@ def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str
     the data lines stream past them without a shuffle.
     """
     headers = dimension(status.where(F.col("status") == "accepted")
-                        .select("src_file", _fields(F.col("header_line")).alias("names")))
+                        .select("src_file", split_fields(F.col("header_line")).alias("names")))
     data = csv_lines(lines).where(F.col("line_no") > 1).join(headers, "src_file", "inner")
-    data = data.select("src_file", "line_no", "names", _fields(F.col("line")).alias("vals"))
+    data = data.select("src_file", "line_no", "names", split_fields(F.col("line")).alias("vals"))
 
     def field(upstream: str) -> Column:
         pos = F.array_position(F.col("names"), upstream)

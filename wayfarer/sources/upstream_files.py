@@ -3,12 +3,12 @@
 Two readers produce the raw-table shapes of ``sources.raw`` (the city stays
 in ``src_file``), so the cleaning of ``plans.clean`` applies unchanged:
 
-- ``read_csv_folder`` scans every ``.csv`` file directly in a folder with
-  Spark's CSV reader (splittable, no inference). The header of every file is
-  checked against the expected column names; a file whose header differs
-  makes the read fail instead of silently binding columns by position (or
-  silently skipping the file). Files with a line holding more fields than the
-  header are left out whole and reported.
+- ``read_csv_folder`` scans every ``.csv`` file directly in a folder and binds
+  each file's columns by its own header, so files with reordered or missing
+  columns line up by name (gaps are null). Files with a line holding more
+  fields than the header are left out whole and reported. A strict mode uses
+  Spark's CSV reader instead and fails on a header that differs from the
+  expected one, rather than binding columns by position.
 - ``read_zip_archives`` reads CSV members straight out of ZIP archives on
   the executors, one archive per task, and binds every member's columns by
   its own header, so any column order is accepted.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.text import parse_decimal, parse_integer
-from wayfarer.plans.landing import fields_by_header, file_report
+from wayfarer.plans.landing import fields_by_header, file_report, split_fields
 
 # Upstream header name and raw column of every table, in file order.
 UPSTREAM_COLUMNS = {
@@ -79,13 +79,22 @@ def overlong_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
             .select(F.col("_metadata.file_name").alias("src_file")).distinct())
 
 
-def read_csv_folder(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+def read_csv_folder(spark: SparkSession, folder: str, table: str,
+                    align_by_header: bool = True) -> tuple[DataFrame, DataFrame]:
     """The raw rows of every accepted ``.csv`` file directly in ``folder``,
     and the rejected files (``src_file``, ``reason``).
 
-    Lines with fewer fields than the header stay, padded with nulls. The
-    rejected-file list is one row per bad file, so it is broadcast to the
-    anti-join that leaves those files out."""
+    Lines with fewer fields than the header stay, padded with nulls; a file
+    with a line holding more fields than its header is left out whole.
+
+    By default columns are bound by each file's own header, so files with
+    reordered or missing columns line up by name (``read_text_folder``).
+    With ``align_by_header=False`` Spark's CSV reader is used instead (it also
+    handles ';' inside quoted fields) and a file whose header differs from the
+    expected one makes the read fail.
+    """
+    if align_by_header:
+        return read_text_folder(spark, folder, table)
     rows = _csv_reader(spark, False).schema(_text_schema(table)).csv(folder)
     names = [out for _, out in UPSTREAM_COLUMNS[table]]
     renamed = rows.select(*[F.col(up).alias(out) for up, out in UPSTREAM_COLUMNS[table]],
@@ -103,6 +112,38 @@ MEMBER_PATTERNS = {
     "visits": r"(^|/)(?!POI-|costProfCat-)[^/]*\.csv$",
 }
 
+def _is_header(line: F.Column, table: str) -> F.Column:
+    """A line every field of which is a column name of ``table``. Data lines
+    hold ids and numbers, so they never qualify."""
+    names = [up for up, _ in UPSTREAM_COLUMNS[table]]
+    return F.coalesce(F.forall(split_fields(line), lambda f: f.isin(names)), F.lit(False))
+
+
+def read_text_folder(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Upstream CSV files read as text lines and bound by header name.
+
+    Each file's header is recognised by its content (see ``_is_header``);
+    the per-file status and header come from one small aggregate, and the data
+    lines join a size-checked broadcast of the accepted headers, so the lines
+    are read twice and never shuffled. Blank lines are skipped. Returns the raw
+    rows and the rejected files (``src_file``, ``reason``).
+    """
+    text = (spark.read.option("pathGlobFilter", "*.csv").text(folder)
+            .select(F.col("_metadata.file_name").alias("src_file"), F.col("value").alias("line"))
+            .where(F.length(F.trim(F.col("line"))) > 0))
+    # Header lines count as line 1 and data lines as later lines; the
+    # parser needs only that distinction, not the positions.
+    lines = text.withColumn("line_no", F.when(_is_header(F.col("line"), table), F.lit(1)).otherwise(F.lit(2)))
+    report = file_report(lines)
+    header_names = {up: out for up, out in UPSTREAM_COLUMNS[table]}
+    fields = fields_by_header(lines, report, header_names)
+    names = [out for _, out in UPSTREAM_COLUMNS[table]]
+    raw = fields.select(*[_typed(c) for c in names], "src_file")
+    bad = report.where(F.col("status") == "rejected").select(
+        "src_file", F.lit("line with more fields than the header").alias("reason"))
+    return raw, bad
+
+
 ZIP_LINE_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()),
     T.StructField("member", T.StringType()),
