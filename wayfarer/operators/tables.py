@@ -59,8 +59,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 def align_to_domain(spark: SparkSession, counts: DataFrame, key: str,
                     domain: Sequence[tuple], domain_cols: Sequence[str]) -> DataFrame:
-    """Left-join ``counts`` to a fixed, ordered key list; a missing key gets nulls."""
-    dom = spark.createDataFrame(list(domain), list(domain_cols))
+    """Left-join ``counts`` to a fixed, ordered key list; a missing key gets
+    nulls. The domain is built from literals inside the plan (``inline`` of
+    an array of structs), and ``counts`` has at most one row per key."""
+    rows = [F.struct(*[F.lit(v).alias(c) for v, c in zip(values, domain_cols)]) for values in domain]
+    dom = spark.range(1).select(F.inline(F.array(*rows)))
     return dom.join(F.broadcast(counts), key, "left")
 
 
