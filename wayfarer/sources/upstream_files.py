@@ -153,30 +153,30 @@ ZIP_LINE_SCHEMA = T.StructType([
 ])
 
 
-def _zip_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines of every ``.csv`` member of every archive in the batch."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if member.endswith("/") or not member.endswith(".csv"):
-                        continue
-                    text = archive.read(member).decode("utf-8", errors="replace")
-                    lines = text.splitlines()
-                    yield pd.DataFrame({
-                        "archive": path,
-                        "member": member,
-                        "src_file": os.path.basename(member),
-                        "line_no": range(1, len(lines) + 1),
-                        "line": lines,
-                    }).astype({"line_no": "int32"})
-
-
 def read_zip_lines(spark: SparkSession, archives: str) -> DataFrame:
     """Text lines of every CSV member of the ZIP archives matching the path
     or glob ``archives``, numbered from 1 per member. An archive is read
     whole by one task (ZIP is not splittable), so each must stay well under
     2 GB; many archives spread over many tasks."""
+    # Defined here so that it is shipped to the Python workers by value.
+    def _zip_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Lines of every ``.csv`` member of every archive in the batch."""
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for member in archive.namelist():
+                        if member.endswith("/") or not member.endswith(".csv"):
+                            continue
+                        text = archive.read(member).decode("utf-8", errors="replace")
+                        lines = text.splitlines()
+                        yield pd.DataFrame({
+                            "archive": path,
+                            "member": member,
+                            "src_file": os.path.basename(member),
+                            "line_no": range(1, len(lines) + 1),
+                            "line": lines,
+                        }).astype({"line_no": "int32"})
+
     files = spark.read.format("binaryFile").load(archives).select("path", "content")
     return files.mapInPandas(_zip_members, ZIP_LINE_SCHEMA)
 
