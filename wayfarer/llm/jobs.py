@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wayfarer.llm.decontamination import contamination
 from wayfarer.llm.jaccard_join import near_duplicates
+from wayfarer.llm.line_dedup import without_repeated_lines
+from wayfarer.llm.source_mix import planned_copies
+from wayfarer.llm.url_filter import Rule, judged_urls
+
+#: Which pages of the crawl are wanted: host, start of path, verdict.
+URL_RULES: list[Rule] = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -24,3 +36,19 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host and path, and whether the page is wanted."""
+    return judged_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def line_deduplicated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents without lines that repeat an earlier line."""
+    return without_repeated_lines(_table(spark, source_dir, "documents"))
+
+
+def source_mix_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source's target and how many words of each document the mix takes."""
+    return planned_copies(_table(spark, source_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
