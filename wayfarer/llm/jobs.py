@@ -9,6 +9,8 @@ from wayfarer.llm.decontamination import contamination
 from wayfarer.llm.jaccard_join import near_duplicates
 from wayfarer.llm.line_dedup import without_repeated_lines
 from wayfarer.llm.source_mix import planned_copies
+from wayfarer.llm.token_counts import read_pieces, token_counts
+from wayfarer.llm.toxicity import toxicity_model, toxicity_scores
 from wayfarer.llm.url_filter import Rule, judged_urls
 
 #: Which pages of the crawl are wanted: host, start of path, verdict.
@@ -52,3 +54,19 @@ def source_mix_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source's target and how many words of each document the mix takes."""
     return planned_copies(_table(spark, source_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of word pieces of every document."""
+    return token_counts(_table(spark, source_dir, "documents"), read_pieces())
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labels; the
+    others, marked held_out, serve to measure the scores."""
+    documents = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity_scores(documents, toxicity_model(documents, labels))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -2,7 +2,7 @@
 
 Every source gets a target number of words. A document is expected target /
 source size times in the mix. Adding up these expected copies along a source,
-from one random offset on, a document is emitted once for every whole number
+from one offset on, a document is emitted once for every whole number
 that the sum passes while it takes the document in.
 
 The running sum needs each document's place in its source. The places come from
@@ -22,6 +22,9 @@ from wayfarer.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: Rows of a bin, on average.
 BIN_ROWS = 2000
+#: Offsets tried for each source, evenly spaced from a random one. The one whose
+#: words come closest to the target is used, which matters in small sources.
+OFFSETS = 16
 
 
 def text_size(text: Column) -> Column:
@@ -80,10 +83,18 @@ def planned_copies(documents: DataFrame, seed: int = 1, max_copies: int = 3) ->
         starts, F.col("source").eqNullSafe(F.col("source_")) & (F.col("band") == F.col("band_"))
         & (F.col("part") == F.col("part_"))).withColumn("place", F.col("first") + F.col("place"))
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
-    passed = F.floor(F.col("place") * each + offset) - F.floor((F.col("place") - 1) * each + offset)
-    return placed.select("doc_id", "size", "source_size", "target",
-                         F.least(passed, F.lit(max_copies)).cast("long").alias("copies"))
+    placed = stored(placed.select("doc_id", "source", "size", "source_size", "target", "place", each.alias("each")), "places")
+
+    def copies(offset: Column) -> Column:
+        passed = F.floor(F.col("place") * F.col("each") + offset) - F.floor((F.col("place") - 1) * F.col("each") + offset)
+        return F.least(passed, F.lit(max_copies)).cast("long")
+
+    start = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
+    tried = [F.struct(F.abs(F.sum(F.col("size") * copies(start + k / OFFSETS)) - F.first("target")).alias("missed"),
+                      F.lit(k / OFFSETS).alias("shift")) for k in range(OFFSETS)]
+    offsets = placed.groupBy("source").agg(F.least(*tried)["shift"].alias("shift")).withColumnRenamed("source", "of")
+    return placed.join(offsets, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", copies(start + F.col("shift")).alias("copies"))
 
 
 def mixed_documents(documents: DataFrame, seed: int = 1, max_copies: int = 3) -> DataFrame:

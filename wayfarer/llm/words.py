@@ -56,10 +56,11 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text"
             row = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words, and the first word's index of every text."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, ...]:
+    """64-bit hashes of all words, and the first word's index of every text.
+    For every length in ``beginnings``, hashes of the words' first bytes follow."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), *[np.zeros(0, np.uint64)] * len(beginnings)
     values = BYTE_VALUES[data]
     inside = values != 0
     new_text = np.zeros(len(data) + 1, bool)
@@ -71,8 +72,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     powers[0] = 1
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(powers)[:-1])))
     powers[1:] = INVERSE
-    hashes = mixed((sums[ends] - sums[starts]) * np.cumprod(powers)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    shifts = np.cumprod(powers)[starts]
+    hashes, *begun = [mixed((sums[stop] - sums[starts]) * shifts) for stop in (
+        ends, *[np.minimum(starts + size, ends) for size in beginnings])]
+    return hashes, np.searchsorted(starts, offsets), *begun
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
