@@ -3,11 +3,14 @@ needs from a folder and applies the operator with its production parameters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wayfarer.llm.decontamination import contamination
 from wayfarer.llm.jaccard_join import near_duplicates
 from wayfarer.llm.line_dedup import without_repeated_lines
+from wayfarer.llm.nearest_neighbours import nearest_neighbours
+from wayfarer.llm.personal_data import KINDS, personal_data, train_tagger
+from wayfarer.llm.quality import QualityFilter
 from wayfarer.llm.source_mix import planned_copies
 from wayfarer.llm.token_counts import read_pieces, token_counts
 from wayfarer.llm.toxicity import toxicity_model, toxicity_scores
@@ -70,3 +73,30 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     scores = toxicity_scores(documents, toxicity_model(documents, labels))
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts and a checksum of
+    what the patterns alone find."""
+    documents = _table(spark, source_dir, "documents")
+    found = personal_data(documents, train_tagger(documents))
+    names = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    counts = [F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("patterns"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_neighbours(_table(spark, source_dir, "embeddings"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the text labelled as good."""
+    trusted = _table(spark, source_dir, "labels").where("quality = 1")
+    return QualityFilter(_table(spark, source_dir, "documents"), trusted).verdicts()
