@@ -34,7 +34,9 @@ SINGLE_PARTITION_ALLOWED = {"city_visit_share", "profit_by_category", "top_profi
                             "visits_preview", "headline_kpis", "engagement_kpis",
                             "engagement_kpis_city_scoped", "visits_profile", "pois_profile",
                             "routes_profile", "weekend_split", "daily_average", "cost_inliers",
-                            "approx_cost_quartiles", "city_top_pois"}
+                            "approx_cost_quartiles", "city_top_pois",
+                            # The grids merge one set of distinct keys from every task.
+                            "theme_mix", "cost_matrix"}
 
 
 def _plan(df) -> str:

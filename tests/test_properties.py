@@ -130,34 +130,25 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     assert c == d
 
 
-def test_dimension_broadcasts_only_within_its_bound(spark):
-    import contextlib
-    import io
-
-    from wayfarer.operators.tables import dimension, full_grid
+def test_dimension_is_broadcast_by_its_bytes(spark, capsys):
+    from wayfarer.operators.tables import dimension
 
     facts = spark.range(1000).select((F.col("id") % 5).alias("k"), F.col("id").alias("v"))
-    dim = spark.range(5).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = facts.join(dimension(facts.groupBy("k").agg(F.sum("v").alias("w"))), "k")
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     try:
-        small = facts.join(dimension(dim, max_rows=5), "k")
-        large = facts.join(dimension(dim, max_rows=4), "k")
-        assert "BroadcastHashJoin" in plan(small)
-        assert "BroadcastHashJoin" not in plan(large)
-        assert small.count() == large.count() == 1000
+        joined.select("*").explain()
+        assert "BroadcastHashJoin" not in capsys.readouterr().out
+        assert joined.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    grid = full_grid(facts, "k", "v", max_values=1000)
-    assert grid.count() == 5 * 1000
-    try:
-        full_grid(facts, "k", "v", max_values=999)
-        raise AssertionError("a grid over too many keys must be refused")
-    except ValueError:
-        pass
+
+
+def test_grid_over_very_many_keys(spark):
+    from wayfarer.operators.tables import full_grid
+
+    facts = spark.range(120_000).select(F.when(F.col("id") > 0, F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    assert full_grid(facts, "k", "v").count() == 3 * 120_000
+

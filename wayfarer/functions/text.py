@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent ("-1.5", "1.2e9", ".5").
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def percent_decode_once(c: Column) -> Column:
@@ -27,8 +27,8 @@ def decode_poi_name(c: Column) -> Column:
 
 
 def strip_space(c: Column) -> Column:
-    """Remove surrounding white space of any kind (not just ' ')."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding white space of any kind (not just ' '), non-breaking spaces included."""
+    return F.regexp_replace(c, r"^[\s\h]+|[\s\h]+\z", "")
 
 
 def parse_decimal(c: Column) -> Column:
@@ -38,7 +38,7 @@ def parse_decimal(c: Column) -> Column:
 
 def parse_integer(c: Column) -> Column:
     """Text to long when it is an optionally signed integer, else null."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def capture_or(c: Column, pattern: str, default: str) -> Column:
@@ -49,7 +49,7 @@ def capture_or(c: Column, pattern: str, default: str) -> Column:
 
 def city_from_poi_file(src_file: Column) -> Column:
     """'POI-Arvel.csv' gives 'Arvel'; another file name gives 'Unknown'."""
-    return capture_or(src_file, r"^POI-(.*)\.csv$", "Unknown")
+    return capture_or(src_file, r"^POI-(.*)\.csv\z", "Unknown")
 
 
 def city_from_route_file(src_file: Column) -> Column:

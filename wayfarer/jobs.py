@@ -26,9 +26,11 @@ def clean_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.clean_routes(read_raw(spark, source_dir, "routes"))
 
 
-def clean_visits(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Clean visits, limited to ``columns`` (plus the photo id) when given."""
-    return clean.clean_visits(read_raw(spark, source_dir, "visits"), columns)
+def clean_visits(spark: SparkSession, source_dir: str, columns: list[str] | None = None,
+                 once: bool = True) -> DataFrame:
+    """Clean visits, limited to ``columns`` (plus the photo id) when given.
+    ``once=False`` leaves repeated rows in, where they don't matter."""
+    return clean.clean_visits(read_raw(spark, source_dir, "visits"), columns, once)
 
 
 # ---------------------------------------------------------------- ingestion
@@ -55,21 +57,21 @@ def top_pois_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_pois_by_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.top_pois_by_frequency(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]),
+    return popularity.top_pois_by_frequency(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"], once=False),
                                             clean_pois(spark, source_dir))
 
 
 def city_top_pois(spark: SparkSession, source_dir: str, city: str = "Hollin") -> DataFrame:
-    return popularity.city_top_pois(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]), clean_pois(spark, source_dir), city)
+    return popularity.city_top_pois(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"], once=False), clean_pois(spark, source_dir), city)
 
 
 def theme_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.theme_mix(clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq"]))
+    return popularity.theme_mix(clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq"], once=False))
 
 
 def city_theme_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return popularity.city_theme_share(
-        clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"]))
+        clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"], once=False))
 
 
 def enriched_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,7 +224,7 @@ def city_visit_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.poi_map_points(clean_pois(spark, source_dir),
-                              clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"]))
+                              clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"], once=False))
 
 
 def city_center(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +277,7 @@ def user_city_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.list_cities(clean_pois(spark, source_dir), clean_routes(spark, source_dir),
-                                clean_visits(spark, source_dir))
+                                clean_visits(spark, source_dir, once=False))
 
 
 def visits_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,7 +285,7 @@ def visits_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir, ["city", "user_id"]))
+    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir, ["city", "user_id"], once=False))
 
 
 # ---------------------------------------------------------------- landed files
@@ -307,6 +309,8 @@ def merge_landed_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streams
+# A table is one Parquet file or a folder of them. A file stream takes only folders
+# or patterns, so the paths below are written as patterns that match either.
 
 def landing_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the landed lines of ``source_dir`` through the continuous
@@ -314,7 +318,7 @@ def landing_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     from wayfarer.streaming import landing as landing_streams
     base = run_dir(spark, "landing_stream")
     q = landing_streams.start_landing_ingest(
-        landing_streams.landing_stream(spark, source_dir, "landing_lines.parquet"),
+        landing_streams.landing_stream(spark, f"{source_dir}/landing_lines.parque[t]"),
         f"{base}/rows", f"{base}/status", f"{base}/checkpoint")
     q.awaitTermination()
     return landing_streams.read_landed_rows(spark, f"{base}/rows")
@@ -326,7 +330,7 @@ def photo_match_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from wayfarer.streaming import photos as photo_streams
     base = run_dir(spark, "photo_match_stream")
     q = photo_streams.start_photo_matching(
-        photo_streams.photo_stream(spark, source_dir, "photos.parquet"), clean_pois(spark, source_dir),
+        photo_streams.photo_stream(spark, f"{source_dir}/photos.parque[t]"), clean_pois(spark, source_dir),
         f"{base}/matches", f"{base}/checkpoint")
     q.awaitTermination()
     return photo_streams.read_matches(spark, f"{base}/matches")
@@ -338,7 +342,7 @@ def photo_sessions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from wayfarer.streaming import photos as photo_streams
     base = run_dir(spark, "photo_sessions_stream")
     q = photo_streams.start_photo_sessions(
-        photo_streams.photo_stream(spark, source_dir, "photos.parquet"),
+        photo_streams.photo_stream(spark, f"{source_dir}/photos.parque[t]"),
         f"{base}/photos", f"{base}/sessions", f"{base}/checkpoint")
     q.awaitTermination()
     return photo_streams.read_sessions(spark, f"{base}/sessions")

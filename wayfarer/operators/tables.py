@@ -7,32 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfarer.session import shared_dir
+from wayfarer.session import run_dir
 
-# A dimension table with at most this many rows is broadcast to the tasks of
-# the fact table; a larger one is joined by the planner's own strategy.
-MAX_BROADCAST_ROWS = 1_000_000
+def dimension(df: DataFrame) -> DataFrame:
+    """A table to join to a larger one, written once under the shared folder and
+    read back.
 
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialize: bool = False) -> DataFrame:
-    """Mark a dimension table for broadcast after checking that its size is
-    bounded. Beyond the bound the table is returned unmarked, and the join is
-    planned as a shuffle join (with adaptive skew handling).
-
-    ``materialize=True`` is for small tables aggregated from a large one (say
-    visit counts per POI): the table is written once to the shared checkpoint
-    folder, so the size check and the join read that copy instead of
-    aggregating the large table twice.
+    The planner then knows its size in bytes and broadcasts it only below
+    ``spark.sql.autoBroadcastJoinThreshold``. What the table is made from, which
+    may be much larger, is read once however often the copy is used.
     """
-    if materialize:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint()
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    path = run_dir(df.sparkSession, "dimension")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
@@ -72,33 +59,13 @@ def share_of_total(n: Column, total: Column) -> Column:
     return F.try_divide(n.cast("double") * F.lit(100.0), total.cast("double"))
 
 
-MAX_GRID_VALUES = 100_000
-
-
-def distinct_values(df: DataFrame, col: str, max_values: int = MAX_GRID_VALUES) -> list:
-    """The sorted distinct non-null values of a low-cardinality key column.
-
-    Raises when there are more than ``max_values``: the caller asked for a
-    grid over a key that is not a small dimension.
-    """
-    keys = df.select(col).where(F.col(col).isNotNull()).distinct()
-    values = [r[0] for r in keys.limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values")
-    return sorted(values)
-
-
-def full_grid(df: DataFrame, row_key: str, col_key: str,
-              max_values: int = MAX_GRID_VALUES) -> DataFrame:
+def full_grid(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
     """Every (row_key, col_key) combination of the non-null values in ``df``.
 
-    The column keys are a short, size-checked list (themes, cities); each
-    distinct row key is paired with all of them by an ``explode`` of that
-    literal list, so no fact rows are multiplied and no cross join is planned.
+    The distinct column keys (themes, cities) are gathered into one sorted
+    array inside the plan, and every distinct row key is exploded over it, so no
+    fact row is multiplied and no cross join is planned.
     """
-    values = distinct_values(df, col_key, max_values)
-    key_type = df.schema[col_key].dataType
+    keys = df.agg(F.array_sort(F.collect_set(col_key))).scalar()
     rows = df.select(row_key).where(F.col(row_key).isNotNull()).distinct()
-    keys = F.array(*[F.lit(v).cast(key_type) for v in values]) if values \
-        else F.array().cast(f"array<{key_type.simpleString()}>")
-    return rows.select(row_key, F.explode(keys).alias(col_key))
+    return rows.select(row_key, keys.alias("_keys")).select(row_key, F.explode("_keys").alias(col_key))

@@ -68,7 +68,7 @@ def visit_city_and_time(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_visits(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def clean_visits(raw: DataFrame, columns: list[str] | None = None, once: bool = True) -> DataFrame:
     """One row per distinct raw visit row (a file read twice adds nothing),
     with the city from the file name and Unix-second text as a timestamp.
 
@@ -76,11 +76,12 @@ def clean_visits(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     photo id is always kept). De-duplication is by photo id, since copies
     share it; Spark then shuffles only the raw columns the kept clean columns
     are derived from, and the text parsing runs once per distinct row, after
-    the shuffle.
+    the shuffle. With ``once=False`` repeated rows stay, for analyses whose
+    result they cannot change; nothing is shuffled then.
     """
     wanted = VISIT_COLUMNS if columns is None else \
         [c for c in VISIT_COLUMNS if c in set(columns) or c in VISIT_KEY]
-    return visit_city_and_time(raw.dropDuplicates(VISIT_KEY)).select(*wanted)
+    return visit_city_and_time(raw.dropDuplicates(VISIT_KEY) if once else raw).select(*wanted)
 
 
 # Reference SQL (DuckDB dialect) of the cleaning rules, as a WITH prefix over

@@ -94,7 +94,7 @@ def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str
     column the header lacks, or a missing trailing field, is null. Returns
     ``src_file``, ``line_no`` and one column per output name.
 
-    The accepted headers (one row per file) are a size-checked broadcast, so
+    The accepted headers (one row per file) are stored first. While they are small
     the data lines stream past them without a shuffle.
     """
     headers = dimension(status.where(F.col("status") == "accepted")

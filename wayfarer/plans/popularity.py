@@ -78,7 +78,7 @@ def theme_mix(visits: DataFrame) -> DataFrame:
     # The totals (one row per city and theme present) are materialized once;
     # the grid's cities and themes are exactly those present in them, so the
     # visit table is read a single time.
-    totals = dimension(theme_frequencies(visits), materialize=True)
+    totals = dimension(theme_frequencies(visits))
     grid = full_grid(totals, "city", "poi_theme")
     return (grid.join(totals, ["city", "poi_theme"], "left")
             .select("city", "poi_theme",
@@ -121,7 +121,7 @@ def poi_frequency(visits: DataFrame) -> DataFrame:
     so the visit rows are never shuffled and a very popular POI is no hot
     partition.
     """
-    counts = dimension(poi_visit_counts(visits), materialize=True)
+    counts = dimension(poi_visit_counts(visits))
     return visits.select("photo_id", "city", "poi_id").join(counts, ["city", "poi_id"], "left") \
         .select("photo_id", "city", "poi_id", "poi_freq")
 

@@ -17,6 +17,7 @@ in ``src_file``), so the cleaning of ``plans.clean`` applies unchanged:
 from __future__ import annotations
 
 import io
+import itertools
 import os
 import zipfile
 from collections.abc import Iterator
@@ -40,6 +41,9 @@ UPSTREAM_COLUMNS = {
                ("seqID", "seq_id")],
 }
 
+# The columns by which a file's header is recognised.
+HEADER_KEYS = {"pois": ["poiID"], "routes": ["from", "to"], "visits": ["photoID"]}
+
 # Raw column types; every other raw column is text.
 INTEGER_COLUMNS = {"poi_id", "src", "dst", "profit", "photo_id", "poi_freq", "seq_id"}
 DECIMAL_COLUMNS = {"cost"}
@@ -113,10 +117,10 @@ MEMBER_PATTERNS = {
 }
 
 def _is_header(line: F.Column, table: str) -> F.Column:
-    """A line every field of which is a column name of ``table``. Data lines
-    hold ids and numbers, so they never qualify."""
-    names = [up for up, _ in UPSTREAM_COLUMNS[table]]
-    return F.coalesce(F.forall(split_fields(line), lambda f: f.isin(names)), F.lit(False))
+    """A line that names the table's key columns among its fields, whatever
+    further columns it has. Data lines hold ids there, so they never qualify."""
+    return F.coalesce(F.forall(F.array(*map(F.lit, HEADER_KEYS[table])), lambda key: F.array_contains(split_fields(line), key)),
+                      F.lit(False))
 
 
 def read_text_folder(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
@@ -136,11 +140,12 @@ def read_text_folder(spark: SparkSession, folder: str, table: str) -> tuple[Data
     lines = text.withColumn("line_no", F.when(_is_header(F.col("line"), table), F.lit(1)).otherwise(F.lit(2)))
     report = file_report(lines)
     header_names = {up: out for up, out in UPSTREAM_COLUMNS[table]}
-    fields = fields_by_header(lines, report, header_names)
+    fields = fields_by_header(lines, report.where(F.col("header_line").isNotNull()), header_names)
     names = [out for _, out in UPSTREAM_COLUMNS[table]]
     raw = fields.select(*[_typed(c) for c in names], "src_file")
-    bad = report.where(F.col("status") == "rejected").select(
-        "src_file", F.lit("line with more fields than the header").alias("reason"))
+    bad = report.where((F.col("status") == "rejected") | F.col("header_line").isNull()).select(
+        "src_file", F.when(F.col("header_line").isNull(), "no header with the key columns")
+        .otherwise("line with more fields than the header").alias("reason"))
     return raw, bad
 
 
@@ -167,15 +172,18 @@ def read_zip_lines(spark: SparkSession, archives: str) -> DataFrame:
                     for member in archive.namelist():
                         if member.endswith("/") or not member.endswith(".csv"):
                             continue
-                        text = archive.read(member).decode("utf-8", errors="replace")
-                        lines = text.splitlines()
-                        yield pd.DataFrame({
-                            "archive": path,
-                            "member": member,
-                            "src_file": os.path.basename(member),
-                            "line_no": range(1, len(lines) + 1),
-                            "line": lines,
-                        }).astype({"line_no": "int32"})
+                        # Text mode splits at line breaks only, and reads as it goes.
+                        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as text:
+                            first = 1
+                            while lines := [line.rstrip("\n") for line in itertools.islice(text, 50_000)]:
+                                yield pd.DataFrame({
+                                    "archive": path,
+                                    "member": member,
+                                    "src_file": os.path.basename(member),
+                                    "line_no": range(first, first + len(lines)),
+                                    "line": lines,
+                                }).astype({"line_no": "int32"})
+                                first += len(lines)
 
     files = spark.read.format("binaryFile").load(archives).select("path", "content")
     return files.mapInPandas(_zip_members, ZIP_LINE_SCHEMA)
@@ -187,17 +195,16 @@ def read_zip_archives(spark: SparkSession, archives: str, table: str,
     status of every member (accepted or rejected, as for landed files).
 
     The table's members are those whose path matches ``member_pattern``
-    (by default ``MEMBER_PATTERNS[table]``). Members with the same name in
-    different archives are told apart by prefixing the archive path to the
-    file key while parsing."""
+    (by default ``MEMBER_PATTERNS[table]``). Members are told apart by archive and path, so the same file name may
+    occur more than once."""
     pattern = member_pattern or MEMBER_PATTERNS[table]
     lines = read_zip_lines(spark, archives).where(F.col("member").rlike(pattern)).select(
-        F.concat_ws("!", "archive", "src_file").alias("_key"), "src_file", "line_no", "line")
+        F.concat_ws("!", "archive", "member").alias("_key"), "src_file", "line_no", "line")
     keyed = lines.select(F.col("_key").alias("src_file"), "line_no", "line")
     report = file_report(keyed)
     header_names = {up: out for up, out in UPSTREAM_COLUMNS[table]}
     fields = fields_by_header(keyed, report, header_names)
     names = [out for _, out in UPSTREAM_COLUMNS[table]]
-    member = F.regexp_extract(F.col("src_file"), r"!([^!]*)$", 1)
+    member = F.regexp_extract(F.col("src_file"), r"([^!/]*)\z", 1)
     raw = fields.select(*[_typed(c) for c in names], member.alias("src_file"))
     return raw, report.drop("header_line")
