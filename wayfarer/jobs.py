@@ -378,3 +378,15 @@ def user_home_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return temporal.daily_active_users(clean_visits(spark, source_dir, ["city", "user_id", "taken_at"]))
+
+
+def poi_revisit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.poi_revisit_rate(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]))
+
+
+def pois_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.pois_preview(clean_pois(spark, source_dir))
+
+
+def routes_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiles.routes_preview(clean_routes(spark, source_dir))

@@ -124,6 +124,17 @@ def visits_preview(visits: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return first.select(*VISIT_COLUMNS, F.col("row_no").cast("int"))
 
 
+def pois_preview(pois: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` POIs in (city, poi_id) order, numbered in ``row_no``."""
+    return top_k(pois, [F.asc("city"), F.asc("poi_id")], n, rank_col="row_no").withColumn("row_no", F.col("row_no").cast("int"))
+
+
+def routes_preview(routes: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The first ``n`` routes in (city, src, dst) order, numbered in ``row_no``."""
+    return top_k(routes, [F.asc("city"), F.asc("src"), F.asc("dst")], n, rank_col="row_no").withColumn(
+        "row_no", F.col("row_no").cast("int"))
+
+
 def theme_colors(pois: DataFrame) -> DataFrame:
     """Every distinct theme of the POI list with its display colour."""
     return pois.where(F.col("theme").isNotNull()).select("theme").distinct() \
