@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -116,6 +117,12 @@ def test_photo_sessions_stream_merges_late_uploads(spark, odd_dir):
         photo_streams.start_photo_sessions(stream, p, s, ck).awaitTermination()
 
     run()
+    # A batch that stopped midway: not committed, and only some of its rows written.
+    last = spark.read.schema(photo_streams.SESSION_SCHEMA).parquet(s).agg(F.max("batch")).first()[0]
+    written = [os.path.join(d, f) for d, _, fs in os.walk(s) for f in fs if f.endswith(".parquet")]
+    of_last = [f for f in written if pq.read_table(f, partitioning=None)["batch"].to_pylist()[:1] == [last]]
+    for f in of_last[::2]:
+        os.remove(f)
     _drop_last_commit(ck)
     run()
     got = photo_streams.read_sessions(spark, s).select(

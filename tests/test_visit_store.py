@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -33,9 +34,29 @@ def test_upserts_rerun_and_split_give_the_batch_merge(spark, odd_dir):
 
     files = sorted(r.src_file for r in landed.select("src_file").distinct().collect())
     late, early = files[len(files) // 2:], files[:len(files) // 2]
-    split = VisitStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "visits"), n_buckets=7)
+    split = VisitStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "visits"))
     split.initialize(visits)
     split.upsert(landed.where(F.col("src_file").isin(late)))
     split.upsert(landed.where(F.col("src_file").isin(early)))
     split.upsert(landed.where(F.col("src_file").isin(late[:1])))
     assert _rows(split.read()) == want
+    split.compact()
+    split.upsert(landed.where(F.col("src_file").isin(early)))
+    assert _rows(split.read()) == want
+
+
+def test_a_stop_before_publishing_keeps_the_content_before(spark, odd_dir):
+    visits = jobs.clean_visits(spark, odd_dir)
+    folder = os.path.join(tempfile.mkdtemp(prefix="store-"), "visits")
+    VisitStore(spark, folder).initialize(visits)
+    # What a rewrite leaves that stopped before its end: a later folder with part of the rows.
+    visits.limit(5).write.parquet(os.path.join(folder, f"content-{time.time_ns()}"))
+    assert _rows(VisitStore(spark, folder).read()) == _rows(visits)
+
+
+def test_the_job_updates_an_existing_store(spark, odd_dir):
+    folder = os.path.join(tempfile.mkdtemp(prefix="store-"), "visits")
+    want = _rows(jobs.merge_landed_visits(spark, odd_dir, folder))
+    before = {f for _, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+    assert _rows(jobs.merge_landed_visits(spark, odd_dir, folder)) == want
+    assert before < {f for _, _, files in os.walk(folder) for f in files}

@@ -298,12 +298,14 @@ def landing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.file_status(read_raw(spark, source_dir, "landing_lines"))
 
 
-def merge_landed_visits(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upserts the accepted landed rows into a stored copy of the clean visit
-    table and returns the stored result (see ``sources.visit_store``)."""
+def merge_landed_visits(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upserts the accepted landed rows into the visit store in ``store_dir`` and
+    returns the stored result (see ``sources.visit_store``). A new store, also
+    the one made when no folder is given, starts from the clean visit table."""
     from wayfarer.sources.visit_store import VisitStore
-    store = VisitStore(spark, run_dir(spark, "visit_store"))
-    store.initialize(clean_visits(spark, source_dir))
+    store = VisitStore(spark, store_dir or run_dir(spark, "visit_store"))
+    if not store.exists():
+        store.initialize(clean_visits(spark, source_dir))
     store.upsert(landing.ingest_landing_files(read_raw(spark, source_dir, "landing_lines")))
     return store.read().select(*clean.VISIT_COLUMNS)
 
@@ -384,6 +386,14 @@ def poi_revisit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return sequences.poi_revisit_rate(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]))
 
 
+def user_theme_interest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sequences.user_theme_interest(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]), clean_pois(spark, source_dir))
+
+
+def impossible_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.impossible_moves(read_raw(spark, source_dir, "photos"))
+
+
 def pois_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.pois_preview(clean_pois(spark, source_dir))
 

@@ -133,6 +133,15 @@ def ingest_landing_files(lines: DataFrame) -> DataFrame:
     return parse_accepted(lines, file_report(lines))
 
 
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per photo id: its landed row with the greatest (src_file,
+    line_no), or its original row (without a src_file) if none has landed."""
+    rank = F.struct(F.col("src_file").isNotNull().alias("landed"), F.col("src_file"), F.col("line_no"))
+    row = F.struct(*[F.col(c) for c in LANDED_COLUMNS])
+    best = rows.groupBy("photo_id").agg(F.max_by(row, rank).alias("r"))
+    return best.select(*[F.col(f"r.{c}").alias(c) for c in LANDED_COLUMNS])
+
+
 def merge_visits(current: DataFrame, landed: DataFrame) -> DataFrame:
     """Upsert landed rows into a visit table by ``photo_id``.
 
@@ -152,12 +161,8 @@ def merge_visits(current: DataFrame, landed: DataFrame) -> DataFrame:
     for c in ("src_file", "line_no"):
         if c not in cur.columns:
             cur = cur.withColumn(c, F.lit(None).cast("string" if c == "src_file" else "int"))
-    both = cur.select(*LANDED_COLUMNS).unionByName(
-        landed.where(F.col("photo_id").isNotNull()).select(*LANDED_COLUMNS))
-    rank = F.struct(F.col("src_file").isNotNull().alias("landed"), F.col("src_file"), F.col("line_no"))
-    row = F.struct(*[F.col(c) for c in LANDED_COLUMNS])
-    best = both.groupBy("photo_id").agg(F.max_by(row, rank).alias("r"))
-    return best.select(*[F.col(f"r.{c}").alias(c) for c in LANDED_COLUMNS])
+    return latest_versions(cur.select(*LANDED_COLUMNS).unionByName(
+        landed.where(F.col("photo_id").isNotNull()).select(*LANDED_COLUMNS)))
 
 
 # Reference SQL (DuckDB) of the analyses above, over the raw table

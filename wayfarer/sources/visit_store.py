@@ -1,24 +1,27 @@
 """A stored visit table that accepts upserts keyed by photo id.
 
-The table is Parquet, partitioned by a hash bucket of ``photo_id``. An upsert
-reads only the buckets that the new rows touch, merges them with the new rows
-(``plans.landing.merge_visits``) and overwrites just those buckets (dynamic
-partition overwrite). Every stored row keeps the ``src_file`` and ``line_no``
-of the landed line it came from, so applying the same rows again, or
-re-running an upsert that stopped midway, gives the same table.
+Rows are only ever added. Every landed row keeps the ``src_file`` and
+``line_no`` it came from, and reading takes each photo's last version by them
+(``plans.landing.latest_versions``). So an upsert costs in proportion to its new
+rows, applying it again changes nothing, and repeating one that stopped midway
+adds what is missing.
+
+A whole new content (``initialize``, ``compact``) is written to a folder of its
+own and then published with one row in the small table ``published``. Until
+then readers see the content before it. Older folders are left in place.
 """
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.plans.clean import VISIT_COLUMNS
-from wayfarer.plans.landing import LANDED_COLUMNS, merge_visits
-from wayfarer.session import shared_dir
-
-DEFAULT_BUCKETS = 64
+from wayfarer.plans.landing import LANDED_COLUMNS, latest_versions
 
 STORE_SCHEMA = T.StructType([
     T.StructField("city", T.StringType()),
@@ -31,45 +34,54 @@ STORE_SCHEMA = T.StructType([
     T.StructField("seq_id", T.LongType()),
     T.StructField("src_file", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
 
 
 class VisitStore:
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self.n_buckets = int(n_buckets)
+        self.path = path.rstrip("/")
+
+    def _published(self) -> int | None:
+        """The content published last, or None in a new store."""
+        try:
+            published = self.spark.read.schema("content long").parquet(f"{self.path}/published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        return published.agg(F.max("content")).first()[0]
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("photo_id"), F.lit(self.n_buckets)).cast("int")
+    def _folder(self) -> str:
+        content = self._published()
+        if content is None:
+            raise ValueError(f"no visits stored in {self.path} yet: call initialize first")
+        return f"{self.path}/content-{content}"
 
-    def _write(self, df: DataFrame, mode: str, dynamic: bool) -> None:
-        out = df.select(*LANDED_COLUMNS).withColumn("bucket", self._bucket())
-        writer = out.hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket")
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+    def _publish(self, rows: DataFrame) -> None:
+        content = max(time.time_ns(), (self._published() or 0) + 1)
+        rows.select(*LANDED_COLUMNS).write.parquet(f"{self.path}/content-{content}")
+        (self.spark.range(1).select(F.lit(content).cast("long").alias("content"))
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/published"))
+
+    def exists(self) -> bool:
+        return self._published() is not None
 
     def initialize(self, visits: DataFrame) -> None:
         """Replace the store's content with ``visits`` (clean visit columns)."""
-        cur = visits.select(*VISIT_COLUMNS, F.lit(None).cast("string").alias("src_file"),
-                            F.lit(None).cast("int").alias("line_no"))
-        self._write(cur, "overwrite", dynamic=False)
+        self._publish(visits.select(*VISIT_COLUMNS, F.lit(None).cast("string").alias("src_file"),
+                                    F.lit(None).cast("int").alias("line_no")))
+
+    def upsert(self, landed: DataFrame) -> None:
+        """Add landed visit rows (``LANDED_COLUMNS``); those without a photo id are left out."""
+        (landed.where(F.col("photo_id").isNotNull()).select(*LANDED_COLUMNS)
+         .write.mode("append").parquet(self._folder()))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+        """One row per photo, in its last version."""
+        return latest_versions(self.spark.read.schema(STORE_SCHEMA).parquet(self._folder()))
 
-    def upsert(self, landed: DataFrame) -> None:
-        """Merge landed visit rows (``LANDED_COLUMNS``) into the store."""
-        shared_dir(self.spark)
-        new = landed.where(F.col("photo_id").isNotNull()).select(*LANDED_COLUMNS) \
-            .withColumn("bucket", self._bucket()).checkpoint()
-        # At most n_buckets small values: the list of partitions to rewrite.
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.read().where(F.col("bucket").isin(touched))
-        merged = merge_visits(current.drop("bucket"), new.drop("bucket"))
-        # Cut the lineage to the store before overwriting its partitions.
-        self._write(merged.checkpoint(), "overwrite", dynamic=True)
+    def compact(self) -> None:
+        """Rewrite the store without superseded versions, for faster reads. No
+        upsert may run meanwhile."""
+        self._publish(self.read())

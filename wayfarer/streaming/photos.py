@@ -9,6 +9,11 @@ anti-join against the touched buckets of the store, so replaying a batch
 after a stop adds nothing twice. Late uploads (taken long before upload)
 need no watermark: matching is per photo, and a late photo re-forms only the
 stored sessions within the session gap of it.
+
+The session table only ever grows: a batch adds its new sessions, and a row
+without photos for each session they replace, all marked with the batch's
+number. The last batch's row of a session holds. A batch looks only at rows of
+the batches before it, so one that stopped midway is repeated as if new.
 """
 
 from __future__ import annotations
@@ -74,7 +79,7 @@ PHOTO_SCHEMA = T.StructType([
 SESSION_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampNTZType()),
     T.StructField("session_end", T.TimestampNTZType()), T.StructField("n_photos", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType()),
 ])
 
 
@@ -169,6 +174,15 @@ def update_sessions(batch_photos: DataFrame, stored_photos: DataFrame, stored_se
     return sessions_of(region, gap_seconds), affected.select("user_id", "session_start")
 
 
+def _current_sessions(rows: DataFrame) -> DataFrame:
+    """The sessions that hold, from the rows that all batches have added. Within
+    one batch, a new session outranks the row that replaces its predecessor."""
+    last = rows.groupBy("user_id", "session_start").agg(
+        F.max(F.struct("batch", "n_photos", "session_end")).alias("last"))
+    return last.where("last.n_photos > 0").select(
+        "user_id", "session_start", "last.session_end", "last.n_photos")
+
+
 def start_photo_sessions(photos: DataFrame, photos_path: str, sessions_path: str, checkpoint_path: str,
                          gap_seconds: int = SESSION_GAP_SECONDS, n_buckets: int = DEFAULT_BUCKETS,
                          available_now: bool = True) -> StreamingQuery:
@@ -177,10 +191,10 @@ def start_photo_sessions(photos: DataFrame, photos_path: str, sessions_path: str
     Each batch stores its new photos (one row per photo id; photos without a
     time are ignored) and replaces only the sessions within the gap of an
     arriving photo (``update_sessions``), so a late photo that closes a gap
-    merges two sessions, and a batch costs in proportion to the photos it
-    brings and the sessions they touch. The session table is rewritten per
-    user bucket. The affected sessions are found from the batch's input, not
-    from what is new, so a replayed batch gives the same table.
+    merges two sessions, and a batch writes in proportion to the photos it
+    brings and the sessions they touch. The affected sessions are found from the
+    batch's input, not from what is new, so a replayed batch gives the same
+    table. The stores belong to the checkpoint, which numbers the batches.
     """
     ensure_store(photos.sparkSession, photos_path, PHOTO_SCHEMA)
     ensure_store(photos.sparkSession, sessions_path, SESSION_SCHEMA)
@@ -201,15 +215,13 @@ def start_photo_sessions(photos: DataFrame, photos_path: str, sessions_path: str
         new = timed.join(known, ["bucket", "photo_id"], "left_anti")
         new.write.mode("append").partitionBy("bucket").parquet(photos_path)
         stored_photos = _stored(spark, photos_path, PHOTO_SCHEMA, buckets)
-        stored_sessions = _stored(spark, sessions_path, SESSION_SCHEMA, buckets)
+        stored_sessions = _current_sessions(
+            _stored(spark, sessions_path, SESSION_SCHEMA, buckets).where(F.col("batch") < batch_id))
         fresh, replaced = update_sessions(timed.drop("bucket"), stored_photos, stored_sessions, gap_seconds)
-        kept = stored_sessions.join(replaced, ["user_id", "session_start"], "left_anti")
-        result = kept.select(*SESSION_COLUMNS).unionByName(fresh) \
-            .withColumn("bucket", _bucket("user_id", n_buckets))
-        # Cut the lineage to the session table before overwriting its buckets.
-        (result.checkpoint()
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(sessions_path))
+        gone = replaced.withColumns({"session_end": F.lit(None).cast("timestamp_ntz"), "n_photos": F.lit(0).cast("long")})
+        (fresh.unionByName(gone)
+         .withColumns({"batch": F.lit(batch_id).cast("long"), "bucket": _bucket("user_id", n_buckets)})
+         .hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(sessions_path))
 
     writer = photos.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -217,4 +229,4 @@ def start_photo_sessions(photos: DataFrame, photos_path: str, sessions_path: str
 
 
 def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
-    return spark.read.schema(SESSION_SCHEMA).parquet(sessions_path).select(*SESSION_COLUMNS)
+    return _current_sessions(spark.read.schema(SESSION_SCHEMA).parquet(sessions_path))
