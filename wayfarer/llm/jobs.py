@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wayfarer.llm.decontamination import contamination
+from wayfarer.llm.hard_negatives import hard_negatives
+from wayfarer.llm.importance import importance_ranks
 from wayfarer.llm.jaccard_join import near_duplicates
+from wayfarer.llm.language import context_trees, text_languages
 from wayfarer.llm.line_dedup import without_repeated_lines
 from wayfarer.llm.nearest_neighbours import nearest_neighbours
 from wayfarer.llm.personal_data import KINDS, personal_data, train_tagger
@@ -86,8 +89,10 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("patterns"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
@@ -100,3 +105,24 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the text labelled as good."""
     trusted = _table(spark, source_dir, "labels").where("quality = 1")
     return QualityFilter(_table(spark, source_dir, "documents"), trusted).verdicts()
+
+
+def target_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tenth of the documents looks most like the benchmark texts."""
+    return importance_ranks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")).drop("n_words")
+
+
+def embedding_hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh row moves to the next
+    label first, so that labels are not simply the clusters of the vectors."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, source_dir, "embeddings").withColumn("label", moved))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of the documents; the
+    others, marked held_out, serve to measure the predictions."""
+    documents = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    languages = text_languages(documents, context_trees(documents.where(~held_out)))
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
