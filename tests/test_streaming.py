@@ -7,7 +7,9 @@ import glob
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from wayfarer import jobs
 from wayfarer.plans import derive, landing
 from wayfarer.sources.raw import read_raw
+from wayfarer.streaming import city_counts
 from wayfarer.streaming import landing as landing_streams
 from wayfarer.streaming import photos as photo_streams
 
@@ -130,3 +133,29 @@ def test_photo_sessions_stream_merges_late_uploads(spark, odd_dir):
         F.unix_seconds(F.col("session_end").cast("timestamp")).alias("b"), "n_photos")
     want = _sessions_by_loop(photos.select("photo_id", "user_id", "date_taken").toPandas(), 8 * 3600)
     assert _rows(got) == want
+
+
+def test_live_city_counts_equal_batch_counts(spark, odd_dir, tmp_path):
+    """Whatever the batches, after a stop, and with photos delivered again later."""
+    photos = read_raw(spark, odd_dir, "photos").toPandas()
+    photos["uploaded_at"] = photos["uploaded_at"].astype("datetime64[us]")
+    order = photos.drop_duplicates("photo_id").sort_values("uploaded_at")
+    again = order.sample(80, random_state=3)
+    parts = np.array_split(order, 6) + [again]
+    source = tmp_path / "source"
+    os.makedirs(source / "photos.parquet")
+    (source / "pois.parquet").symlink_to(os.path.join(odd_dir, "pois.parquet"))
+    schema = pq.read_schema(os.path.join(odd_dir, "photos.parquet"))
+
+    def arrive(numbers):
+        for i in numbers:
+            pq.write_table(pa.Table.from_pandas(parts[i], schema, preserve_index=False), source / "photos.parquet" / f"part-{i}.parquet")
+            jobs.live_city_counts(spark, str(source), str(tmp_path / "work"))
+    arrive(range(3))
+    _drop_last_commit(str(tmp_path / "work" / "checkpoint"))
+    arrive(range(3, 7))
+    got = _rows(jobs.live_city_counts(spark, str(source), str(tmp_path / "work")))
+    counted = city_counts.counted_photos(read_raw(spark, odd_dir, "photos"), jobs.clean_pois(spark, odd_dir)).distinct()
+    want = counted.groupBy("city", F.to_date("taken_at")).count()
+    assert got == _rows(want) and got
+    assert _rows(jobs.live_city_counts(spark, odd_dir)) == got

@@ -1,53 +1,61 @@
-"""End-to-end jobs: each reads the raw tables of ``source_dir`` and runs one
-analysis, returning a DataFrame. Jobs whose output is a stored table write it
-under the session's shared folder (``spark.checkpoint.dir``) and return the
-stored copy.
+"""End-to-end jobs: each runs one analysis over the raw tables of ``source_dir``,
+returning a DataFrame. The clean tables are stored once under the session's
+shared folder (``spark.checkpoint.dir``), and every job reads that copy until the
+raw files change. Jobs whose output is a stored table write it there too.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.plans import (approx, clean, derive, geo, landing, popularity, profiles, quality,
-                            routes, sequences, temporal)
-from wayfarer.session import run_dir
-from wayfarer.sources.raw import read_raw
-from wayfarer.sources.store import materialize
+from wayfarer.operators.tables import dimension
+from wayfarer.plans import (approx, audience, clean, dashboard, derive, discovery, geo, landing, movement,
+                            popularity, profiles, quality, routes, sequences, temporal, tours)
+from wayfarer.session import run_dir, shared_dir
+from wayfarer.sources.raw import read_raw, table_path
+from wayfarer.sources.store import clean_copy, materialize
 
 # Clean visit columns that travel sequences are computed from.
 SEQ_COLUMNS = ["city", "user_id", "taken_at"]
 
 
+def _clean(spark: SparkSession, source_dir: str, name: str, rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return clean_copy(spark, name, table_path(source_dir, name), rule(read_raw(spark, source_dir, name)))
+
+
 def clean_pois(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.clean_pois(read_raw(spark, source_dir, "pois"))
+    return _clean(spark, source_dir, "pois", clean.clean_pois)
 
 
 def clean_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean.clean_routes(read_raw(spark, source_dir, "routes"))
+    return _clean(spark, source_dir, "routes", clean.clean_routes)
 
 
-def clean_visits(spark: SparkSession, source_dir: str, columns: list[str] | None = None,
-                 once: bool = True) -> DataFrame:
-    """Clean visits, limited to ``columns`` (plus the photo id) when given.
-    ``once=False`` leaves repeated rows in, where they don't matter."""
-    return clean.clean_visits(read_raw(spark, source_dir, "visits"), columns, once)
+def clean_visits(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Clean visits, limited to ``columns`` (plus the photo id) when given."""
+    visits = _clean(spark, source_dir, "visits", clean.clean_visits)
+    return visits if columns is None else visits.select("photo_id", *columns)
 
 
 # ---------------------------------------------------------------- ingestion
 
 def ingest_pois(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean POI table, stored partitioned by city."""
-    return materialize(spark, clean_pois(spark, source_dir), run_dir(spark, "pois"))
+    return clean_pois(spark, source_dir)
 
 
 def ingest_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean route table, stored partitioned by city."""
-    return materialize(spark, clean_routes(spark, source_dir), run_dir(spark, "routes"))
+    return clean_routes(spark, source_dir)
 
 
 def ingest_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean visit table, stored partitioned by city."""
-    return materialize(spark, clean_visits(spark, source_dir), run_dir(spark, "visits"))
+    return clean_visits(spark, source_dir)
 
 
 # ---------------------------------------------------------------- popularity
@@ -57,21 +65,21 @@ def top_pois_by_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_pois_by_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.top_pois_by_frequency(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"], once=False),
+    return popularity.top_pois_by_frequency(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]),
                                             clean_pois(spark, source_dir))
 
 
 def city_top_pois(spark: SparkSession, source_dir: str, city: str = "Hollin") -> DataFrame:
-    return popularity.city_top_pois(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"], once=False), clean_pois(spark, source_dir), city)
+    return popularity.city_top_pois(clean_visits(spark, source_dir, ["city", "poi_id", "poi_freq"]), clean_pois(spark, source_dir), city)
 
 
 def theme_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return popularity.theme_mix(clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq"], once=False))
+    return popularity.theme_mix(clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq"]))
 
 
 def city_theme_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return popularity.city_theme_share(
-        clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"], once=False))
+        clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"]))
 
 
 def enriched_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,7 +232,7 @@ def city_visit_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return geo.poi_map_points(clean_pois(spark, source_dir),
-                              clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"], once=False))
+                              clean_visits(spark, source_dir, ["city", "poi_id", "poi_theme", "poi_freq", "taken_at"]))
 
 
 def city_center(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -277,7 +285,7 @@ def user_city_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def list_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.list_cities(clean_pois(spark, source_dir), clean_routes(spark, source_dir),
-                                clean_visits(spark, source_dir, once=False))
+                                clean_visits(spark, source_dir))
 
 
 def visits_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,7 +293,7 @@ def visits_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir, ["city", "user_id"], once=False))
+    return approx.approx_distinct_users_per_city(clean_visits(spark, source_dir, ["city", "user_id"]))
 
 
 # ---------------------------------------------------------------- landed files
@@ -350,13 +358,40 @@ def photo_sessions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return photo_streams.read_sessions(spark, f"{base}/sessions")
 
 
-def store_clean_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stores the three clean tables partitioned by city under the shared
-    folder and reports the stored rows per table and city."""
+def live_city_counts(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streams the photos of ``source_dir`` into daily counts per city. A later call
+    with the same ``work_dir`` goes on where the last one ended."""
+    from wayfarer.streaming import city_counts, photos as photo_streams
+    base = work_dir or run_dir(spark, "city_counts")
+    city_counts.start_city_counts(
+        photo_streams.photo_stream(spark, f"{source_dir}/photos.parque[t]"), clean_pois(spark, source_dir),
+        f"{base}/counts", f"{base}/checkpoint").awaitTermination()
+    return city_counts.read_city_counts(spark, f"{base}/counts")
+
+
+def store_clean_tables(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stores the three clean tables in ``out_dir``, partitioned by city, in place
+    of an earlier copy, and reports the stored rows per table and city. The default
+    folder is the same for every run on the same source."""
     from wayfarer.sources.store import store_clean_tables as store_tables
     tables = {"pois": clean_pois(spark, source_dir), "routes": clean_routes(spark, source_dir),
               "visits": clean_visits(spark, source_dir)}
-    return store_tables(spark, tables, run_dir(spark, "clean_tables"))
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return dimension(store_tables(spark, tables, out_dir or f"{shared_dir(spark)}/wayfarer/clean_tables/{source}"))
+
+
+def publish_dashboard(spark: SparkSession, source_dir: str, city: str = "Arvel",
+                      trend_cities: Sequence[str] = ("Arvel", "Galdena", "Istrava"), longest: bool = True,
+                      out_dir: str | None = None) -> DataFrame:
+    """Builds all dashboard panels, stores each as a table of its own in
+    ``out_dir`` and returns their figures in long form."""
+    tables = [read(spark, source_dir) for read in (clean_pois, clean_routes, clean_visits)]
+    base = out_dir or run_dir(spark, "dashboard")
+    figures = []
+    for name, panel in dashboard.panels(spark, *tables, city, trend_cities, longest).items():
+        panel.write.mode("overwrite").parquet(f"{base}/{name}")
+        figures.append(dashboard.panel_figures(name, spark.read.schema(panel.schema).parquet(f"{base}/{name}")))
+    return reduce(DataFrame.unionByName, figures)
 
 
 # ---------------------------------------------------------------- more analyses
@@ -400,3 +435,36 @@ def pois_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def routes_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiles.routes_preview(clean_routes(spark, source_dir))
+
+
+# ---------------------------------------------------------------- recommendations
+
+def find_new_pois(spark: SparkSession, source_dir: str) -> DataFrame:
+    return discovery.find_new_pois(read_raw(spark, source_dir, "photos"), clean_pois(spark, source_dir))
+
+
+def recommend_tours(spark: SparkSession, source_dir: str, max_m: float = tours.MAX_WALK_M) -> DataFrame:
+    """A walking tour for every visitor of every city, at most ``max_m`` metres long."""
+    pois, visits = clean_pois(spark, source_dir), clean_visits(spark, source_dir)
+    return tours.recommend_tours(derive.build_routes(pois, visits), visits, sequences.user_theme_interest(visits, pois), max_m)
+
+
+# ---------------------------------------------------------------- audience and movement
+
+def period_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users of every 30-day period, from daily summaries that are stored
+    first and can answer any other period too (``audience.users_between``)."""
+    daily = dimension(audience.daily_users(clean_visits(spark, source_dir, ["city", "user_id", "taken_at"])))
+    return audience.rolling_users(daily)
+
+
+def travel_companions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audience.travel_companions(clean_visits(spark, source_dir, ["city", "user_id", "poi_id", "taken_at"]))
+
+
+def frequent_itineraries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movement.frequent_itineraries(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"]))
+
+
+def poi_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return movement.poi_importance(poi_transitions(spark, source_dir))

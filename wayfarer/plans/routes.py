@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.geo import haversine_m
+from wayfarer.operators.quantiles import exact_quantiles
 from wayfarer.operators.tables import dimension, full_grid, top_k_per_group
 from wayfarer.plans.clean import CLEAN_TABLES_SQL
 
@@ -22,15 +23,6 @@ def cost_matrix(routes: DataFrame) -> DataFrame:
     return grid.join(means, ["category", "city"], "left").select("category", "city", "avg_cost")
 
 
-def cost_fences(routes: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
-    """One row: exact quartiles of cost (linear interpolation) and the fences
-    ``q1 - factor*IQR`` and ``q3 + factor*IQR``. The exact percentile keeps
-    every value of the column in one buffer; see ``approx.cost_quartiles``
-    for very large tables."""
-    q = routes.agg(F.percentile("cost", [0.25, 0.75]).alias("q"))
-    return fences_from_quartiles(q.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")), factor)
-
-
 def fences_from_quartiles(q: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return q.select("q1", "q3", (F.col("q1") - F.lit(factor) * iqr).alias("lower"),
@@ -38,15 +30,13 @@ def fences_from_quartiles(q: DataFrame, factor: float = IQR_FACTOR) -> DataFrame
 
 
 def cost_inliers(routes: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
-    """Routes whose cost lies within the global fences, both inclusive.
-
-    The fences are one-row scalar subqueries, evaluated once and used as
-    literals by the filter; no join with the route rows is needed.
-    """
-    fences = cost_fences(routes, factor)
-    lower = fences.select("lower").scalar()
-    upper = fences.select("upper").scalar()
-    return routes.where(F.col("cost").between(lower, upper))
+    """Routes whose cost lies within ``factor`` interquartile ranges of the quartiles
+    of all costs, limits included. The quartiles are exact (linear interpolation);
+    see ``approx`` for approximate ones. Without costs there are no such routes."""
+    q1, q3 = exact_quantiles(routes, "cost", [0.25, 0.75])
+    if q1 is None:
+        return routes.limit(0)
+    return routes.where(F.col("cost").between(q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)))
 
 
 def profit_by_category(routes: DataFrame) -> DataFrame:

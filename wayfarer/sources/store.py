@@ -6,9 +6,18 @@ and lets later filters on the partition column skip whole folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.session import shared_dir
+from wayfarer.sources.files import fingerprint, finished_writes
+
+#: Part of every copy's folder name. Raise it when a cleaning rule changes, so that
+#: copies made by the earlier rule are not used any more.
+CLEANING_RULES = 1
+
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str] = "city",
                       mode: str = "overwrite") -> None:
@@ -42,6 +51,20 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
     return read_stored(spark, path, df)
 
 
+def clean_copy(spark: SparkSession, name: str, source: str, clean: DataFrame) -> DataFrame:
+    """The stored copy of a clean table, partitioned by city.
+
+    ``clean`` is made from the raw table at ``source``. A copy made from the same
+    files, with the same sizes and times, is found again; otherwise one is written.
+    A copy is never altered, so it can be read while another run stores a new one.
+    """
+    folder = f"{shared_dir(spark)}/wayfarer/clean/{name}-{CLEANING_RULES}-{fingerprint(spark, source)}"
+    copies = finished_writes(spark, folder)
+    if copies:
+        return read_stored(spark, copies[0], clean)
+    return materialize(spark, clean, f"{folder}/{uuid.uuid4().hex}")
+
+
 def store_clean_tables(spark: SparkSession, tables: dict[str, DataFrame], base_path: str) -> DataFrame:
     """Write each clean table to ``base_path/<name>`` partitioned by city
     (replacing an earlier copy), read the copies back, and report the stored
