@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wayfarer import jobs
 from wayfarer.functions.text import decode_poi_name
-from wayfarer.operators.heavy_hitters import misra_gries
 from wayfarer.plans import approx, derive, popularity, routes, temporal
 
 
@@ -88,20 +87,17 @@ def test_approx_centre_of_large_skewed_group(spark):
     assert (-s).quantile(0.49) <= row.lon <= (-s).quantile(0.51)
 
 
-def test_heavy_hitters_within_bound(spark):
+def test_approx_top_pois_of_a_long_tail(spark):
     rnd = random.Random(7)
-    # Made-up skewed keys: a few heavy names and a long tail, in two groups.
-    rows = [("g1", f"k{min(int(rnd.paretovariate(1.2)), 500)}") for _ in range(20000)]
-    rows += [("g2", f"k{rnd.randint(0, 50)}") for _ in range(3000)] + [("g3", None)]
-    df = spark.createDataFrame(rows, "g string, k string").repartition(7)
-    cap = 19
-    est = {(r.g, r.k): (r.est, r.n_group) for r in misra_gries(df, "g", "k", cap).collect()}
-    exact = pd.DataFrame(rows, columns=["g", "k"]).dropna().groupby(["g", "k"]).size()
-    sizes = exact.groupby(level=0).sum()
-    for (g, k), n in exact.items():
-        e, n_group = est.get((g, k), (0, sizes[g]))
-        assert n_group == sizes[g]
-        assert 0 <= n - e <= sizes[g] / (cap + 1)
+    # Made-up visits: a few busy places and a long tail, more names than the sketch keeps.
+    rows = [("A", min(int(rnd.paretovariate(1.2)), 3000)) for _ in range(40_000)] + [("B", 1), ("B", 2), (None, 1)]
+    visits = spark.createDataFrame(rows, "city string, poi_id long").repartition(7)
+    pois = spark.createDataFrame([(c, i, f"p{i}") for c in "AB" for i in range(1, 3001)], "city string, poi_id long, poi_name string")
+    exact = pd.Series(rows).value_counts()
+    got = approx.approx_top_pois_by_visits(visits, pois, k=5, tracked=600).collect()
+    assert sorted((r.city, r.rank) for r in got) == [("A", i) for i in range(1, 6)] + [("B", 1), ("B", 2)]
+    assert all(abs(r.visit_count - exact[r.city, int(r.poi_name[1:])]) <= 0.01 * 40_000 for r in got)
+    assert [r.poi_name for r in got if r.city == "A"] == ["p1", "p2", "p3", "p4", "p5"]
 
 
 def test_approx_top_pois_meets_its_guarantee(spark, small_dir):

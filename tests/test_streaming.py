@@ -15,8 +15,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wayfarer import jobs
-from wayfarer.plans import derive, landing
+from wayfarer.plans import clean, derive, landing
 from wayfarer.sources.raw import read_raw
+from wayfarer.sources import visit_store
 from wayfarer.streaming import city_counts
 from wayfarer.streaming import landing as landing_streams
 from wayfarer.streaming import photos as photo_streams
@@ -63,11 +64,24 @@ def test_landing_stream_equals_batch_after_restart(spark, odd_dir):
         os.link(f, os.path.join(arriving, os.path.basename(f)))
     run()
 
-    got = landing_streams.read_landed_rows(spark, rows)
+    got = visit_store.read_landed_rows(spark, rows)
     assert _rows(got) == _rows(landing.ingest_landing_files(lines))
     assert _rows(landing_streams.read_file_status(spark, status)) == _rows(landing.file_status(lines))
 
 
+def test_landing_stream_goes_on_and_feeds_the_visits(spark, odd_dir, tmp_path):
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    lines = read_raw(spark, odd_dir, "landing_lines")
+    rejected = landing.file_status(lines).where("status = 'rejected'").select("src_file")
+    bad = lines.join(rejected, "src_file", "left_semi")
+    bad.coalesce(1).write.parquet(f"{source}/landing_lines.parquet")
+    assert bad.count() and jobs.landing_stream_ingest(spark, str(source), work).collect() == []
+    lines.join(rejected, "src_file", "left_anti").coalesce(1).write.mode("append").parquet(f"{source}/landing_lines.parquet")
+    assert _rows(jobs.landing_stream_ingest(spark, str(source), work)) == _rows(landing.ingest_landing_files(lines))
+    merged = visit_store.current_visits(jobs.clean_visits(spark, odd_dir), f"{work}/rows")
+    assert _rows(merged.select(*clean.VISIT_COLUMNS)) == _rows(jobs.merge_landed_visits(spark, odd_dir))
+
+
 def test_photo_match_stream_equals_batch(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="match-stream-")
     photos = read_raw(spark, odd_dir, "photos")

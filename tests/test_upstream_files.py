@@ -115,3 +115,31 @@ def test_zip_archives_bind_columns_by_header(spark):
     rejected = status_v.where(F.col("status") == "rejected").select("src_file").collect()
     assert len(rejected) == 1 and rejected[0].src_file.endswith("userVisits-Bb.csv")
     assert sorted(r.photo_id for r in clean.clean_visits(raw_v).collect()) == [1]
+
+
+def test_quoted_fields_keep_their_separators(spark):
+    folder = tempfile.mkdtemp(prefix="quoted-")
+    _write(folder, "POI-Aa.csv", 'poiID;poiName;lat;long;theme\n1;"A;B ""C"" ;";0;0;Park\n2;5" Gun;1;1;"Fort"\n3;"";2;2;\n;"x";1;1;Park\n')
+    _write(folder, "POI-Bb.csv", "poiID;poiName\n1;a;b\n")
+    raw, bad = read_csv_folder(spark, folder, "pois")
+    rows = sorted((tuple(r) for r in raw.drop("src_file").collect()), key=str)
+    assert rows == sorted([(1, 'A;B "C" ;', "0", "0", "Park"), (2, '5" Gun', "1", "1", "Fort"), (3, None, "2", "2", None),
+                           (None, "x", "1", "1", "Park")], key=str)
+    assert [r.src_file for r in bad.collect()] == ["POI-Bb.csv"]
+
+
+def test_unreadable_archives_are_reported_and_skipped(spark):
+    base = tempfile.mkdtemp(prefix="zips-")
+    for name in ("good", "damaged"):
+        with zipfile.ZipFile(os.path.join(base, f"{name}.zip"), "w", zipfile.ZIP_DEFLATED) as z:
+            z.writestr("POI-Aa.csv", POI_FILE)
+            z.writestr("POI-Bb.csv", POI_FILE * 50)
+    with open(os.path.join(base, "damaged.zip"), "r+b") as f:  # its second member is made unreadable
+        content = f.read()
+        f.seek(content.rindex(b"POI-Bb.csv", 0, content.index(b"PK\x01\x02")) + 14)
+        f.write(b"\xff" * 12)
+    _write(base, "no.zip", "not an archive")
+    raw, status = read_zip_archives(spark, os.path.join(base, "*.zip"), "pois")
+    assert {r.src_file for r in raw.collect()} == {"POI-Aa.csv", "POI-Bb.csv"} and raw.where("src_file = 'POI-Aa.csv'").count() == 3
+    found = sorted((os.path.basename(r.src_file.split("!")[0]), r.status) for r in status.collect())
+    assert found == [("damaged.zip", "unreadable"), ("good.zip", "accepted"), ("good.zip", "accepted"), ("no.zip", "unreadable")]

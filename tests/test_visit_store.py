@@ -1,62 +1,47 @@
-"""Upserts into the stored visit table are idempotent and order-free."""
+"""Landed rows give the same visits however often and in whatever order they come."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import time
-
 from pyspark.sql import functions as F
 
 from wayfarer import jobs
 from wayfarer.plans import landing
 from wayfarer.plans.clean import VISIT_COLUMNS
 from wayfarer.sources.raw import read_raw
-from wayfarer.sources.visit_store import VisitStore
+from wayfarer.sources.visit_store import add_landed_rows, current_visits
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.select(*VISIT_COLUMNS).collect())
 
 
-def test_upserts_rerun_and_split_give_the_batch_merge(spark, odd_dir):
+def test_updates_rerun_and_split_give_the_batch_merge(spark, odd_dir, tmp_path):
     visits = jobs.clean_visits(spark, odd_dir)
     landed = landing.ingest_landing_files(read_raw(spark, odd_dir, "landing_lines"))
     want = _rows(landing.merge_visits(visits, landed))
     assert len(want) == len({r[1] for r in want})
 
-    once = VisitStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "visits"))
-    once.initialize(visits)
-    once.upsert(landed)
-    assert _rows(once.read()) == want
-    once.upsert(landed)
-    assert _rows(once.read()) == want
+    once = str(tmp_path / "once")
+    for _ in range(2):
+        add_landed_rows(landed, once)
+        assert _rows(current_visits(visits, once)) == want
 
     files = sorted(r.src_file for r in landed.select("src_file").distinct().collect())
     late, early = files[len(files) // 2:], files[:len(files) // 2]
-    split = VisitStore(spark, os.path.join(tempfile.mkdtemp(prefix="store-"), "visits"))
-    split.initialize(visits)
-    split.upsert(landed.where(F.col("src_file").isin(late)))
-    split.upsert(landed.where(F.col("src_file").isin(early)))
-    split.upsert(landed.where(F.col("src_file").isin(late[:1])))
-    assert _rows(split.read()) == want
-    split.compact()
-    split.upsert(landed.where(F.col("src_file").isin(early)))
-    assert _rows(split.read()) == want
-
-
-def test_a_stop_before_publishing_keeps_the_content_before(spark, odd_dir):
-    visits = jobs.clean_visits(spark, odd_dir)
-    folder = os.path.join(tempfile.mkdtemp(prefix="store-"), "visits")
-    VisitStore(spark, folder).initialize(visits)
-    # What a rewrite leaves that stopped before its end: a later folder with part of the rows.
-    visits.limit(5).write.parquet(os.path.join(folder, f"content-{time.time_ns()}"))
-    assert _rows(VisitStore(spark, folder).read()) == _rows(visits)
-
-
-def test_the_job_updates_an_existing_store(spark, odd_dir):
-    folder = os.path.join(tempfile.mkdtemp(prefix="store-"), "visits")
-    want = _rows(jobs.merge_landed_visits(spark, odd_dir, folder))
-    before = {f for _, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
-    assert _rows(jobs.merge_landed_visits(spark, odd_dir, folder)) == want
-    assert before < {f for _, _, files in os.walk(folder) for f in files}
+    split = str(tmp_path / "split")
+    for some in (late, early, late[:1]):
+        add_landed_rows(landed.where(F.col("src_file").isin(some)), split)
+    assert _rows(current_visits(visits, split)) == want
+
+
+def test_a_repeated_batch_replaces_its_part(spark, odd_dir, tmp_path):
+    landed = landing.ingest_landing_files(read_raw(spark, odd_dir, "landing_lines"))
+    path = str(tmp_path / "rows")
+    add_landed_rows(landed.limit(5), path, 0)  # stopped midway
+    add_landed_rows(landed, path, 0)
+    assert spark.read.parquet(path).count() == landed.count()
+
+
+def test_the_job_updates_an_existing_table(spark, odd_dir, tmp_path):
+    want = _rows(jobs.merge_landed_visits(spark, odd_dir, str(tmp_path / "rows")))
+    assert _rows(jobs.merge_landed_visits(spark, odd_dir, str(tmp_path / "rows"))) == want

@@ -16,6 +16,7 @@ from wayfarer.operators.tables import dimension
 from wayfarer.plans import (approx, audience, clean, dashboard, derive, discovery, geo, landing, movement,
                             popularity, profiles, quality, routes, sequences, temporal, tours)
 from wayfarer.session import run_dir, shared_dir
+from wayfarer.sources import visit_store
 from wayfarer.sources.raw import read_raw, table_path
 from wayfarer.sources.store import clean_copy, materialize
 
@@ -306,39 +307,37 @@ def landing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.file_status(read_raw(spark, source_dir, "landing_lines"))
 
 
-def merge_landed_visits(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Upserts the accepted landed rows into the visit store in ``store_dir`` and
-    returns the stored result (see ``sources.visit_store``). A new store, also
-    the one made when no folder is given, starts from the clean visit table."""
-    from wayfarer.sources.visit_store import VisitStore
-    store = VisitStore(spark, store_dir or run_dir(spark, "visit_store"))
-    if not store.exists():
-        store.initialize(clean_visits(spark, source_dir))
-    store.upsert(landing.ingest_landing_files(read_raw(spark, source_dir, "landing_lines")))
-    return store.read().select(*clean.VISIT_COLUMNS)
+def merge_landed_visits(spark: SparkSession, source_dir: str, landed_dir: str | None = None) -> DataFrame:
+    """Adds the accepted landed rows to the table in ``landed_dir`` (a new one, if
+    none is given) and returns the visits with all landed rows applied. The table
+    may be the one that ``landing_stream_ingest`` fills."""
+    landed = landed_dir or run_dir(spark, "landed_visits")
+    visit_store.add_landed_rows(landing.ingest_landing_files(read_raw(spark, source_dir, "landing_lines")), landed)
+    return visit_store.current_visits(clean_visits(spark, source_dir), landed).select(*clean.VISIT_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams
 # A table is one Parquet file or a folder of them. A file stream takes only folders
 # or patterns, so the paths below are written as patterns that match either.
 
-def landing_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Streams the landed lines of ``source_dir`` through the continuous
-    ingestion (checkpointed, exactly once) and returns the landed rows."""
+def landing_stream_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Streams the landed lines of ``source_dir`` into the table of landed visit
+    rows, ``<work_dir>/rows``, and returns it; ``<work_dir>/status`` reports every
+    file. A later call with the same ``work_dir`` goes on where the last one ended."""
     from wayfarer.streaming import landing as landing_streams
-    base = run_dir(spark, "landing_stream")
+    base = work_dir or run_dir(spark, "landing_stream")
     q = landing_streams.start_landing_ingest(
         landing_streams.landing_stream(spark, f"{source_dir}/landing_lines.parque[t]"),
         f"{base}/rows", f"{base}/status", f"{base}/checkpoint")
     q.awaitTermination()
-    return landing_streams.read_landed_rows(spark, f"{base}/rows")
+    return visit_store.read_landed_rows(spark, f"{base}/rows")
 
 
-def photo_match_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def photo_match_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streams the photos of ``source_dir`` through continuous POI matching and
-    returns the stored matches."""
+    returns the stored matches. A later call with the same ``work_dir`` goes on."""
     from wayfarer.streaming import photos as photo_streams
-    base = run_dir(spark, "photo_match_stream")
+    base = work_dir or run_dir(spark, "photo_match_stream")
     q = photo_streams.start_photo_matching(
         photo_streams.photo_stream(spark, f"{source_dir}/photos.parque[t]"), clean_pois(spark, source_dir),
         f"{base}/matches", f"{base}/checkpoint")
@@ -346,11 +345,11 @@ def photo_match_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return photo_streams.read_matches(spark, f"{base}/matches")
 
 
-def photo_sessions_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def photo_sessions_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Streams the photos of ``source_dir`` through continuous sessionization
-    and returns the stored sessions."""
+    and returns the stored sessions. A later call with the same ``work_dir`` goes on."""
     from wayfarer.streaming import photos as photo_streams
-    base = run_dir(spark, "photo_sessions_stream")
+    base = work_dir or run_dir(spark, "photo_sessions_stream")
     q = photo_streams.start_photo_sessions(
         photo_streams.photo_stream(spark, f"{source_dir}/photos.parque[t]"),
         f"{base}/photos", f"{base}/sessions", f"{base}/checkpoint")

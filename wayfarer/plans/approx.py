@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.operators.heavy_hitters import misra_gries
 from wayfarer.operators.tables import dimension, top_k_per_group
 from wayfarer.plans.routes import IQR_FACTOR, fences_from_quartiles
 
@@ -14,8 +13,8 @@ from wayfarer.plans.routes import IQR_FACTOR, fences_from_quartiles
 DISTINCT_RSD = 0.005
 # Rank accuracy of percentile_approx: rank error at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
-# Misra-Gries counters per (task, city): counts short by at most 0.5% of the city.
-HEAVY_HITTER_CAPACITY = 199
+# Names that the frequency sketch of a city keeps; counts err by far less than 0.1%.
+TRACKED_NAMES = 10_000
 
 
 def approx_distinct_users_per_city(visits: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -47,16 +46,13 @@ def approx_cost_quartiles(routes: DataFrame, factor: float = IQR_FACTOR,
 
 
 def approx_top_pois_by_visits(visits: DataFrame, pois: DataFrame, k: int = 10,
-                              capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """Per city, the most visited POI names from bounded per-task summaries.
-
-    Counts are short by at most ``1 / (capacity + 1)`` of the city's named
-    visits, so with the default every returned count is within 0.5% of the
-    exact one, and any name ahead of the exact tenth by more than 1% is kept.
-    """
+                              tracked: int = TRACKED_NAMES) -> DataFrame:
+    """Per city, the most visited POI names from a sketch that counts ``tracked``
+    names at a time. With as many names or fewer in a city its counts are exact."""
     names = dimension(pois.where(F.col("poi_name").isNotNull()).select("city", "poi_id", "poi_name"))
     named = visits.select("city", "poi_id").join(names, ["city", "poi_id"], "inner")
-    est = misra_gries(named, "city", "poi_name", capacity)
-    ranked = top_k_per_group(est, ["city"], [F.desc("est"), F.asc("poi_name")], k)
-    return ranked.select("city", F.col("rank").cast("int"), "poi_name",
-                         F.col("est").cast("long").alias("visit_count"))
+    # Twice as many as wanted, so that names with equal counts are ranked by name.
+    top = named.groupBy("city").agg(F.expr(f"approx_top_k(poi_name, {2 * k}, {tracked})").alias("top"))
+    found = top.select("city", F.inline("top").alias("poi_name", "visit_count"))
+    ranked = top_k_per_group(found, ["city"], [F.desc("visit_count"), F.asc("poi_name")], k)
+    return ranked.select("city", F.col("rank").cast("int"), "poi_name", "visit_count")

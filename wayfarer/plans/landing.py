@@ -8,6 +8,8 @@ rule as for the original per-city files); a shorter line is padded with nulls.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def _field_count(line: Column) -> Column:
     return F.length(line) - F.length(F.regexp_replace(line, ";", "")) + F.lit(1)
 
 
-def file_report(lines: DataFrame) -> DataFrame:
+def file_report(lines: DataFrame, field_count: Callable[[Column], Column] = _field_count) -> DataFrame:
     """Per landed CSV file: line counts, status, first over-long line and the
     header line (``header_line``), from one pass over the lines.
 
@@ -60,7 +62,7 @@ def file_report(lines: DataFrame) -> DataFrame:
     """
     lines = csv_lines(lines)
     is_header = F.col("line_no") == 1
-    shapes = lines.groupBy("src_file", _field_count(F.col("line")).alias("n_fields")).agg(
+    shapes = lines.groupBy("src_file", field_count(F.col("line")).alias("n_fields")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(~is_header, F.col("line_no"))).alias("first_line_no"),
         F.max(F.when(is_header, F.col("line"))).alias("header_line"))
@@ -85,7 +87,8 @@ def file_status(lines: DataFrame) -> DataFrame:
     return file_report(lines).drop("header_line")
 
 
-def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str, str]) -> DataFrame:
+def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str, str],
+                     split: Callable[[Column], Column] = split_fields) -> DataFrame:
     """The data lines of accepted files as text columns named by header.
 
     ``status`` is a ``file_report`` (it carries each file's header line).
@@ -98,9 +101,9 @@ def fields_by_header(lines: DataFrame, status: DataFrame, header_names: dict[str
     the data lines stream past them without a shuffle.
     """
     headers = dimension(status.where(F.col("status") == "accepted")
-                        .select("src_file", split_fields(F.col("header_line")).alias("names")))
+                        .select("src_file", split(F.col("header_line")).alias("names")))
     data = csv_lines(lines).where(F.col("line_no") > 1).join(headers, "src_file", "inner")
-    data = data.select("src_file", "line_no", "names", split_fields(F.col("line")).alias("vals"))
+    data = data.select("src_file", "line_no", "names", split(F.col("line")).alias("vals"))
 
     def field(upstream: str) -> Column:
         pos = F.array_position(F.col("names"), upstream)

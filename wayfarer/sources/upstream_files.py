@@ -20,6 +20,7 @@ import io
 import itertools
 import os
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.text import parse_decimal, parse_integer
-from wayfarer.plans.landing import fields_by_header, file_report, split_fields
+from wayfarer.plans.landing import fields_by_header, file_report
 
 # Upstream header name and raw column of every table, in file order.
 UPSTREAM_COLUMNS = {
@@ -50,6 +51,23 @@ DECIMAL_COLUMNS = {"cost"}
 
 SPARE = "_spare_field"
 
+# A field and the ';' before it: all in quotes, where a quote is doubled, or without ';'.
+FIELD = r';("[^"]*+(?:""[^"]*+)*+"(?=;|$)|[^;]*+)'
+
+
+def _raw_fields(line: F.Column) -> F.Column:
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), F.lit(1))
+
+
+def quoted_fields(line: F.Column) -> F.Column:
+    """The fields of a line, where those in quotes may hold ';'; empty ones as null."""
+    return F.transform(_raw_fields(line), lambda f: F.nullif(
+        F.when(f.rlike(r'^".*"$'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f), F.lit("")))
+
+
+def quoted_field_count(line: F.Column) -> F.Column:
+    return F.size(_raw_fields(line))
+
 
 def _typed(col: str) -> F.Column:
     if col in INTEGER_COLUMNS:
@@ -93,8 +111,7 @@ def read_csv_folder(spark: SparkSession, folder: str, table: str,
 
     By default columns are bound by each file's own header, so files with
     reordered or missing columns line up by name (``read_text_folder``).
-    With ``align_by_header=False`` Spark's CSV reader is used instead (it also
-    handles ';' inside quoted fields) and a file whose header differs from the
+    With ``align_by_header=False`` Spark's CSV reader is used instead and a file whose header differs from the
     expected one makes the read fail.
     """
     if align_by_header:
@@ -119,7 +136,7 @@ MEMBER_PATTERNS = {
 def _is_header(line: F.Column, table: str) -> F.Column:
     """A line that names the table's key columns among its fields, whatever
     further columns it has. Data lines hold ids there, so they never qualify."""
-    return F.coalesce(F.forall(F.array(*map(F.lit, HEADER_KEYS[table])), lambda key: F.array_contains(split_fields(line), key)),
+    return F.coalesce(F.forall(F.array(*map(F.lit, HEADER_KEYS[table])), lambda key: F.array_contains(quoted_fields(line), key)),
                       F.lit(False))
 
 
@@ -138,9 +155,9 @@ def read_text_folder(spark: SparkSession, folder: str, table: str) -> tuple[Data
     # Header lines count as line 1 and data lines as later lines; the
     # parser needs only that distinction, not the positions.
     lines = text.withColumn("line_no", F.when(_is_header(F.col("line"), table), F.lit(1)).otherwise(F.lit(2)))
-    report = file_report(lines)
+    report = file_report(lines, quoted_field_count)
     header_names = {up: out for up, out in UPSTREAM_COLUMNS[table]}
-    fields = fields_by_header(lines, report.where(F.col("header_line").isNotNull()), header_names)
+    fields = fields_by_header(lines, report.where(F.col("header_line").isNotNull()), header_names, quoted_fields)
     names = [out for _, out in UPSTREAM_COLUMNS[table]]
     raw = fields.select(*[_typed(c) for c in names], "src_file")
     bad = report.where((F.col("status") == "rejected") | F.col("header_line").isNull()).select(
@@ -162,28 +179,35 @@ def read_zip_lines(spark: SparkSession, archives: str) -> DataFrame:
     """Text lines of every CSV member of the ZIP archives matching the path
     or glob ``archives``, numbered from 1 per member. An archive is read
     whole by one task (ZIP is not splittable), so each must stay well under
-    2 GB; many archives spread over many tasks."""
+    2 GB; many archives spread over many tasks. An archive that can't be read to its
+    end has a row without a member, whose line says why."""
     # Defined here so that it is shipped to the Python workers by value.
     def _zip_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Lines of every ``.csv`` member of every archive in the batch."""
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    for member in archive.namelist():
-                        if member.endswith("/") or not member.endswith(".csv"):
-                            continue
-                        # Text mode splits at line breaks only, and reads as it goes.
-                        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as text:
-                            first = 1
-                            while lines := [line.rstrip("\n") for line in itertools.islice(text, 50_000)]:
-                                yield pd.DataFrame({
-                                    "archive": path,
-                                    "member": member,
-                                    "src_file": os.path.basename(member),
-                                    "line_no": range(first, first + len(lines)),
-                                    "line": lines,
-                                }).astype({"line_no": "int32"})
-                                first += len(lines)
+                try:
+                    yield from _archive_lines(path, content)
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as error:
+                    yield pd.DataFrame({"archive": [path], "member": [None], "src_file": [None], "line_no": [0], "line": [str(error)]})
+
+    def _archive_lines(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for member in archive.namelist():
+                if not member.endswith(".csv"):
+                    continue
+                # Text mode splits at line breaks only, and reads as it goes.
+                with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as text:
+                    first = 1
+                    while lines := [line.rstrip("\n") for line in itertools.islice(text, 50_000)]:
+                        yield pd.DataFrame({
+                            "archive": path,
+                            "member": member,
+                            "src_file": os.path.basename(member),
+                            "line_no": range(first, first + len(lines)),
+                            "line": lines,
+                        }).astype({"line_no": "int32"})
+                        first += len(lines)
 
     files = spark.read.format("binaryFile").load(archives).select("path", "content")
     return files.mapInPandas(_zip_members, ZIP_LINE_SCHEMA)
@@ -192,19 +216,24 @@ def read_zip_lines(spark: SparkSession, archives: str) -> DataFrame:
 def read_zip_archives(spark: SparkSession, archives: str, table: str,
                       member_pattern: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Raw rows of one table from the CSV members of ZIP archives, and the
-    status of every member (accepted or rejected, as for landed files).
+    status of every member (accepted or rejected, as for landed files). Archives that
+    can't be read are left out whole and have the status 'unreadable'.
 
     The table's members are those whose path matches ``member_pattern``
     (by default ``MEMBER_PATTERNS[table]``). Members are told apart by archive and path, so the same file name may
     occur more than once."""
     pattern = member_pattern or MEMBER_PATTERNS[table]
-    lines = read_zip_lines(spark, archives).where(F.col("member").rlike(pattern)).select(
+    everything = read_zip_lines(spark, archives)
+    unreadable = everything.where("member is null").select("archive")
+    lines = everything.join(unreadable, "archive", "left_anti").where(F.col("member").rlike(pattern)).select(
         F.concat_ws("!", "archive", "member").alias("_key"), "src_file", "line_no", "line")
     keyed = lines.select(F.col("_key").alias("src_file"), "line_no", "line")
-    report = file_report(keyed)
+    report = file_report(keyed, quoted_field_count)
     header_names = {up: out for up, out in UPSTREAM_COLUMNS[table]}
-    fields = fields_by_header(keyed, report, header_names)
+    fields = fields_by_header(keyed, report, header_names, quoted_fields)
     names = [out for _, out in UPSTREAM_COLUMNS[table]]
     member = F.regexp_extract(F.col("src_file"), r"([^!/]*)\z", 1)
     raw = fields.select(*[_typed(c) for c in names], member.alias("src_file"))
-    return raw, report.drop("header_line")
+    status = report.drop("header_line").unionByName(
+        unreadable.select(F.col("archive").alias("src_file"), F.lit("unreadable").alias("status")), allowMissingColumns=True)
+    return raw, status

@@ -1,87 +1,36 @@
-"""A stored visit table that accepts upserts keyed by photo id.
+"""Landed visit rows, stored beside the clean visits they correct.
 
-Rows are only ever added. Every landed row keeps the ``src_file`` and
-``line_no`` it came from, and reading takes each photo's last version by them
-(``plans.landing.latest_versions``). So an upsert costs in proportion to its new
-rows, applying it again changes nothing, and repeating one that stopped midway
-adds what is missing.
-
-A whole new content (``initialize``, ``compact``) is written to a folder of its
-own and then published with one row in the small table ``published``. Until
-then readers see the content before it. Older folders are left in place.
+The table of landed rows is only ever added to. Every row keeps the ``src_file``
+and ``line_no`` it came from, and reading takes each photo's last version by them.
+So an update costs in proportion to its new rows, applying it again changes
+nothing, and one that stopped midway is simply applied again.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from wayfarer.plans.clean import VISIT_COLUMNS
-from wayfarer.plans.landing import LANDED_COLUMNS, latest_versions
-
-STORE_SCHEMA = T.StructType([
-    T.StructField("city", T.StringType()),
-    T.StructField("photo_id", T.LongType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("taken_at", T.TimestampNTZType()),
-    T.StructField("poi_id", T.LongType()),
-    T.StructField("poi_theme", T.StringType()),
-    T.StructField("poi_freq", T.LongType()),
-    T.StructField("seq_id", T.LongType()),
-    T.StructField("src_file", T.StringType()),
-    T.StructField("line_no", T.IntegerType()),
-])
-
-
-class VisitStore:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
 
-    def _published(self) -> int | None:
-        """The content published last, or None in a new store."""
-        try:
-            published = self.spark.read.schema("content long").parquet(f"{self.path}/published")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return published.agg(F.max("content")).first()[0]
+from wayfarer.plans.landing import merge_visits
 
-    def _folder(self) -> str:
-        content = self._published()
-        if content is None:
-            raise ValueError(f"no visits stored in {self.path} yet: call initialize first")
-        return f"{self.path}/content-{content}"
+LANDED_SCHEMA = ("city string, photo_id bigint, user_id string, taken_at timestamp_ntz, poi_id bigint, "
+                 "poi_theme string, poi_freq bigint, seq_id bigint, src_file string, line_no int, batch_id bigint")
 
-    def _publish(self, rows: DataFrame) -> None:
-        content = max(time.time_ns(), (self._published() or 0) + 1)
-        rows.select(*LANDED_COLUMNS).write.parquet(f"{self.path}/content-{content}")
-        (self.spark.range(1).select(F.lit(content).cast("long").alias("content"))
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/published"))
 
-    def exists(self) -> bool:
-        return self._published() is not None
+def add_landed_rows(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
+    """Add rows to the table at ``path``. Rows given again under the same
+    ``batch_id`` replace those of before; by default the batch is a new one."""
+    batch = time.time_ns() if batch_id is None else batch_id
+    (rows.withColumn("batch_id", F.lit(batch).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
-    def initialize(self, visits: DataFrame) -> None:
-        """Replace the store's content with ``visits`` (clean visit columns)."""
-        self._publish(visits.select(*VISIT_COLUMNS, F.lit(None).cast("string").alias("src_file"),
-                                    F.lit(None).cast("int").alias("line_no")))
 
-    def upsert(self, landed: DataFrame) -> None:
-        """Add landed visit rows (``LANDED_COLUMNS``); those without a photo id are left out."""
-        (landed.where(F.col("photo_id").isNotNull()).select(*LANDED_COLUMNS)
-         .write.mode("append").parquet(self._folder()))
+def read_landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LANDED_SCHEMA).parquet(path).drop("batch_id")
 
-    def read(self) -> DataFrame:
-        """One row per photo, in its last version."""
-        return latest_versions(self.spark.read.schema(STORE_SCHEMA).parquet(self._folder()))
 
-    def compact(self) -> None:
-        """Rewrite the store without superseded versions, for faster reads. No
-        upsert may run meanwhile."""
-        self._publish(self.read())
+def current_visits(visits: DataFrame, landed_path: str) -> DataFrame:
+    """One row per photo of the clean visits and the landed rows, in its last version."""
+    return merge_visits(visits, read_landed_rows(visits.sparkSession, landed_path))

@@ -21,14 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wayfarer.plans.landing import LANDED_COLUMNS, file_report, parse_accepted
 from wayfarer.session import shared_dir
 from wayfarer.sources.raw import RAW_SCHEMAS
+from wayfarer.sources.visit_store import LANDED_SCHEMA, add_landed_rows
 
 STATUS_COLUMNS = ["src_file", "n_lines", "n_data_lines", "status", "bad_line_no"]
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+STATUS_SCHEMA = "src_file string, n_lines bigint, n_data_lines bigint, status string, bad_line_no int, batch_id bigint"
 
 
 def landing_stream(spark: SparkSession, lines_dir: str, file_glob: str = "*.parquet",
@@ -49,18 +45,18 @@ def start_landing_ingest(lines: DataFrame, rows_path: str, status_path: str,
         shared_dir(batch.sparkSession)
         batch = batch.persist()
         report = file_report(batch).checkpoint()
-        _write_batch(report.select(*STATUS_COLUMNS), status_path, batch_id)
-        _write_batch(parse_accepted(batch, report).select(*LANDED_COLUMNS), rows_path, batch_id)
+        add_landed_rows(report.select(*STATUS_COLUMNS), status_path, batch_id)
+        add_landed_rows(parse_accepted(batch, report).select(*LANDED_COLUMNS), rows_path, batch_id)
         batch.unpersist()
 
+    # The tables exist from the start, also if no file is ever accepted.
+    spark = lines.sparkSession
+    for path, schema in ((rows_path, LANDED_SCHEMA), (status_path, STATUS_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def read_landed_rows(spark: SparkSession, rows_path: str) -> DataFrame:
-    return spark.read.parquet(rows_path).select(*LANDED_COLUMNS)
-
-
 def read_file_status(spark: SparkSession, status_path: str) -> DataFrame:
-    return spark.read.parquet(status_path).select(*STATUS_COLUMNS)
+    return spark.read.schema(STATUS_SCHEMA).parquet(status_path).select(*STATUS_COLUMNS)
