@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("pois", "routes", "visits", "photos", "landing_lines")
+RAW_TABLES = ("pois", "routes", "visits", "photos", "photo_claims", "landing_lines")
 
 
 def run_sql(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

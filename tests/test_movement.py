@@ -114,3 +114,24 @@ def test_importance_equals_matrix_solution(spark, odd_dir):
         want |= {(city, p): s for p, s in zip(pois, shares)}
     assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-4) for k in want)
     assert movement.poi_importance(moves.limit(0)).collect() == []
+
+
+def test_next_pois_beat_the_most_popular_ones(spark, small_dir):
+    moves = movement.next_poi_moves(jobs.clean_visits(spark, small_dir)).toPandas()
+    guesses = jobs.predict_next_poi(spark, small_dir).toPandas()
+    learning = moves[moves.begun_at < "2016-01-01"]
+    test = moves[moves.begun_at >= "2016-01-01"].set_index("photo_id")
+    counts = learning.groupby(["city", "to_poi_id"]).size().reset_index(name="n").sort_values(["n", "to_poi_id"], ascending=[False, True])
+    popular = {city: part.to_poi_id.tolist() for city, part in counts.groupby("city")}
+    made = guesses.sort_values("guess_no").groupby("photo_id").poi_id.agg(list)
+    hits = plain = 0
+    for photo_id, move in test.iterrows():
+        others = [p for p in popular.get(move.city, []) if p != move.from_poi_id]
+        mine = made.get(photo_id, [])
+        assert len(set(mine)) == len(mine) == min(3, len(others)) and set(mine) <= set(others)
+        hits += move.to_poi_id in mine
+        plain += move.to_poi_id in others[:3]
+    assert len(test) > 50 and hits >= 0.9 * plain
+    table = spark.createDataFrame([(1, "a", 1, 2), (2, "a", 2, 1)], "photo_id long, city string, from_poi_id long, to_poi_id long")
+    found = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (2, 1, 3)], "photo_id long, guess_no int, poi_id long")
+    assert movement.hit_share(table, found) == 0.5

@@ -7,11 +7,13 @@ raw files change. Jobs whose output is a stored table write it there too.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfarer.functions.time import start_of_year
 from wayfarer.operators.tables import dimension
 from wayfarer.plans import (approx, audience, clean, dashboard, derive, discovery, geo, landing, movement,
                             popularity, profiles, quality, routes, sequences, temporal, tours)
@@ -467,3 +469,23 @@ def frequent_itineraries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def poi_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     return movement.poi_importance(poi_transitions(spark, source_dir))
+
+
+def predict_next_poi(spark: SparkSession, source_dir: str, test_year: int = 2016) -> DataFrame:
+    """Where visitors go next in sequences from ``test_year`` on, guessed from earlier
+    ones. The share of moves that were guessed right is logged."""
+    moves = dimension(movement.next_poi_moves(clean_visits(spark, source_dir, SEQ_COLUMNS + ["poi_id"])))
+    guesses = dimension(movement.predict_next_poi(moves, start_of_year(test_year)))
+    logging.getLogger(__name__).info("share of moves guessed right: %s", movement.hit_share(moves, guesses))
+    return guesses
+
+
+def check_photo_matches(spark: SparkSession, source_dir: str, disagreeing_dir: str | None = None) -> DataFrame:
+    """How far photo matches agree with the cities that uploaders name. Photos whose
+    uploader names only other cities are stored in ``disagreeing_dir``."""
+    pois = clean_pois(spark, source_dir)
+    checked = dimension(quality.claimed_cities(
+        match_photos_to_pois(spark, source_dir), read_raw(spark, source_dir, "photo_claims"), pois))
+    checked.where("city is not null and not array_contains(claimed, city)").write.mode("overwrite").parquet(
+        disagreeing_dir or run_dir(spark, "disagreeing_photos"))
+    return quality.check_photo_matches(checked, pois)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfarer.operators.tables import dimension
+from wayfarer.operators.tables import dimension, top_k_per_group
 from wayfarer.plans.sequences import SEQUENCE_GAP_SECONDS, with_sequences
 
 FOLLOW = 0.85
@@ -14,6 +14,9 @@ TOLERANCE = 1e-5
 #: Steps of the walk between two stored copies.
 STEPS = 5
 
+#: Moves that the city as a whole adds to what is known of each POI.
+PRIOR_MOVES = 5.0
+
 LEAST_USERS = 5
 LEAST_SHARE = 0.01
 
@@ -49,6 +52,45 @@ def poi_importance(moves: DataFrame, follow: float = FOLLOW, tolerance: float =
             return shares.select("city", "poi_id", "importance")
 
 
+def next_poi_moves(visits: DataFrame, gap_seconds: int = SEQUENCE_GAP_SECONDS) -> DataFrame:
+    """Every move between two POIs within a travel sequence: the visit moved to
+    (photo_id), city, from_poi_id, to_poi_id and when the sequence began."""
+    seen = with_sequences(visits.select("photo_id", "city", "user_id", "taken_at", "poi_id"), gap_seconds,
+                          carry=("poi_id",), keep_untimed=False)
+    begun = seen.where("photo_id = seg_id").select("seg_id", F.col("taken_at").alias("begun_at"))
+    return seen.where(~F.col("seg_start") & ~F.col("prev.poi_id").eqNullSafe(F.col("poi_id"))).select(
+        "photo_id", "city", F.col("prev.poi_id").alias("from_poi_id"), F.col("poi_id").alias("to_poi_id"), "seg_id").join(
+        begun, "seg_id").drop("seg_id")
+
+
+def predict_next_poi(moves: DataFrame, test_from: Column, guesses: int = 3, prior: float = PRIOR_MOVES) -> DataFrame:
+    """Guesses for each move of a sequence that began at ``test_from`` or later,
+    learned from the moves of earlier sequences: photo_id, guess_no, poi_id.
+
+    A POI's score is how many learning moves went there from the POI moved from,
+    plus ``prior`` moves shared out as all moves of the city are. So popular POIs
+    are guessed where little is known. Ties go to the smaller poi_id.
+    """
+    learned = moves.where(F.col("begun_at") < test_from).groupBy("city", "from_poi_id", "to_poi_id").agg(F.count("*").alias("n"))
+    learned = dimension(learned)
+    share = F.sum("n") / F.sum(F.sum("n")).over(Window.partitionBy("city"))
+    goals = learned.groupBy("city", F.col("to_poi_id").alias("poi_id")).agg(share.alias("share"))
+    asked = moves.where(F.col("begun_at") >= test_from).select("photo_id", "city", "from_poi_id")
+    scored = (asked.select("city", "from_poi_id").distinct().join(dimension(goals), "city").where("from_poi_id != poi_id")
+              .join(learned.withColumnRenamed("to_poi_id", "poi_id"), ["city", "from_poi_id", "poi_id"], "left")
+              .withColumn("score", F.coalesce("n", F.lit(0)) + prior * F.col("share")))
+    best = top_k_per_group(scored, ["city", "from_poi_id"], [F.desc("score"), F.asc("poi_id")], guesses, "guess_no")
+    return asked.join(dimension(best.select("city", "from_poi_id", "guess_no", "poi_id")), ["city", "from_poi_id"]).select(
+        "photo_id", "guess_no", "poi_id")
+
+
+def hit_share(moves: DataFrame, guesses: DataFrame) -> float | None:
+    """The share of guessed moves of which one guess is right."""
+    found = guesses.join(moves.select("photo_id", "to_poi_id"), "photo_id").groupBy("photo_id").agg(
+        F.bool_or(F.col("poi_id") == F.col("to_poi_id")).alias("hit"))
+    return found.agg(F.avg(F.col("hit").cast("int"))).first()[0]
+
+
 def frequent_itineraries(visits: DataFrame, least_users: int = LEAST_USERS, least_share: float = LEAST_SHARE,
                          gap_seconds: int = SEQUENCE_GAP_SECONDS) -> DataFrame:
     """Ordered lists of three or more different POIs that at least ``least_users``

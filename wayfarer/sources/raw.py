@@ -47,6 +47,10 @@ RAW_SCHEMAS = {
         T.StructField("lon", T.DoubleType()),
         T.StructField("accuracy", T.IntegerType()),
     ]),
+    "photo_claims": T.StructType([
+        T.StructField("photo_id", T.LongType()),
+        T.StructField("claimed_city", T.StringType()),
+    ]),
     "landing_lines": T.StructType([
         T.StructField("src_file", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
