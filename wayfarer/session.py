@@ -37,8 +37,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored tables.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``). Only when the session has none, as in
-    a local test run, a fresh folder is created and registered.
+    ``SparkContext.setCheckpointDir``). A local session that has none gets a fresh
+    folder. On a cluster that is an error, since executors would not find each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wayfarer-"))
     return sc.getCheckpointDir().rstrip("/")
