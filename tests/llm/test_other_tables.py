@@ -48,3 +48,27 @@ def test_undecided_urls_follow_their_like(spark):
     got = {r.page_id: r.verdict for r in judged_urls(pages, RULES).collect()}
     assert (got[160], got[161]) == ("allow", "block")
     assert judged_urls(pages.limit(0), RULES).collect() == []
+
+
+def test_unseen_hosts_are_judged_by_their_words(spark):
+    # Made-up hosts: blocked and allowed ones under .com, undecided ones under .org.
+    random = np.random.default_rng(8)
+    bad, good = ["casino", "poker", "jackpot", "betting"], ["garden", "history", "science", "museum"]
+
+    def url(words, domain, path):
+        return f"http://{'-'.join(random.choice(words, 2))}{random.integers(10 ** 6)}.{domain}{path}"
+    urls = [url(w, d, "/ads/x" if w is bad and d == "com" else "/x") for d in ("com", "org") for w in (bad, good) for _ in range(150)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in judged_urls(pages, [("com", "/", "allow"), ("com", "/ads/", "block")]).collect()}
+    assert sum(got[i].verdict == "block" for i in range(300, 450)) >= 140
+    assert sum(got[i].verdict == "block" for i in range(450, 600)) <= 8
+
+
+def test_rules_are_not_learned_again(spark):
+    """Sites whose other pages a rule blocks are not blocked for their names."""
+    urls = [f"http://site{'abcdefgh'[i % 8]}.{domain}/{part}/{i}" for i in range(64)
+            for domain, part in (("com", "en"), ("com", "fr"), ("net", "fr"), ("net", "en"))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = [("com", "/", "allow"), ("com", "/fr/", "block"), ("net", "/fr/", "block")]
+    got = judged_urls(pages, rules).where("rule is null").collect()
+    assert len(got) == 64 and all(r.verdict == "allow" for r in got)
