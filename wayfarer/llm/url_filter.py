@@ -61,12 +61,13 @@ def deciding_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def telling_part(url: Column, rules: list[Rule]) -> Column:
-    """A URL in lower case from "://" on, without the words that rules name."""
+    """A URL from "://" on, without the words that rules name, spelled in the
+    models' alphabet."""
     rest = F.regexp_replace(F.lower(url), "^.*?://", "")
     words = {word for host, path, _ in rules for word in re.findall("[a-z0-9-]+", f"{host}{path}".lower())}
-    if not words:
-        return rest
-    return F.regexp_replace(rest, f"(?<![a-z0-9-])(?:{'|'.join(sorted(words))})(?![a-z0-9-])", "")
+    if words:
+        rest = F.regexp_replace(rest, f"(?<![a-z0-9-])(?:{'|'.join(sorted(words))})(?![a-z0-9-])", "")
+    return F.regexp_replace(F.regexp_replace(rest, "[0-9]", "0"), f"[^a-z0{SIGNS[1:]}\\-]", "~")
 
 
 def is_instructive(host: Column, rules: list[Rule]) -> Column:
@@ -81,10 +82,8 @@ def is_instructive(host: Column, rules: list[Rule]) -> Column:
 
 def url_grams(text: Column) -> Column:
     """Every character of a text together with the ORDER - 1 before it."""
-    spelled = F.regexp_replace(F.regexp_replace(text, "[0-9]", "0"), f"[^a-z0{SIGNS[1:]}\\-]", "~")
-    padded = F.concat(F.lit("^" * (ORDER - 1)), spelled)
-    return F.when(F.length(text) > 0, F.transform(
-        F.sequence(F.lit(1), F.length(text)), lambda at: F.substring(padded, at, F.lit(ORDER))))
+    return F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), lambda at: F.substring(
+        F.concat(F.lit("^" * (ORDER - 1)), text), at, F.lit(ORDER))))
 
 
 def character_model(grams: DataFrame) -> DataFrame:
@@ -131,7 +130,7 @@ def judged_urls(pages: DataFrame, rules: list[Rule], false_blocks: float = 0.01)
     from, undecided URLs are allowed.
     """
     host, path = host_and_path(F.col("url"))
-    decided = stored(pages.select("page_id", "url", host.alias("host"), path.alias("path")).select(
+    decided = stored(pages.select("page_id", host.alias("host"), path.alias("path"), telling_part(F.col("url"), rules).alias("text")).select(
         F.monotonically_increasing_id().alias("row"), "*", deciding_rule(F.col("host"), F.col("path"), rules).alias("found"),
         (F.pmod(F.xxhash64("host"), F.lit(HELD_OUT)) == 0).alias("held_out")), "decided_urls")
     instructive = is_instructive(F.col("host"), rules) & F.col("found").isNotNull()
@@ -140,12 +139,12 @@ def judged_urls(pages: DataFrame, rules: list[Rule], false_blocks: float = 0.01)
         left = [F.col("found.verdict") == c for c in ("allow", "block")]
     learned = F.coalesce(left[0] | left[1], F.lit(False))
 
-    urls = decided.select("row", learned.alias("learned"), "found.verdict", url_grams(telling_part(F.col("url"), rules)).alias("grams"))
+    urls = decided.select("row", learned.alias("learned"), "found.verdict", url_grams(F.col("text")).alias("grams"))
     counts = stored(urls.select(F.explode("grams").alias("gram"), "verdict", "learned").groupBy("gram").agg(
         F.count("*").alias("seen"),
         *[F.count_if(F.col("learned") & (F.col("verdict") == c)).alias(c) for c in ("allow", "block")]), "url_grams")
 
-    scored = stored(decided.withColumn("learned", learned).drop("url").join(_scores(urls, counts), "row", "left"), "url_scores")
+    scored = stored(decided.withColumn("learned", learned).drop("text").join(_scores(urls, counts), "row", "left"), "url_scores")
     allowed = F.when(F.col("found.verdict") == "allow", F.col("score"))
     known = scored.agg(F.percentile_approx(F.when(F.col("held_out"), allowed), 1 - false_blocks, 10000).alias("held_out"),
                        F.percentile_approx(allowed, 1 - false_blocks, 10000).alias("all"),
