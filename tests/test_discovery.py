@@ -54,6 +54,14 @@ def test_new_pois_equal_brute_force(spark, monkeypatch, part):
     assert sorted(map(tuple, got.collect())) == want and len(want) >= 4
 
 
+def test_crowds_keep_no_pairs_of_place_and_user(spark):
+    points = spark.range(50).selectExpr("id point_id", "concat('u', id) user_id", "10 + id / 1e6 lat", "20D lon")
+    counted = density.users_around(points, 100.0, 5)
+    assert {tuple(r) for r in counted.select("n_users", "n_points").collect()} == {(50, 50)}
+    after_join = counted._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+    assert "Aggregate" in after_join and "user_id" not in after_join
+
+
 def test_no_new_pois_without_photos(spark, odd_dir):
     assert find_new_pois(jobs.read_raw(spark, odd_dir, "photos").limit(0), jobs.clean_pois(spark, odd_dir)).collect() == []
 
