@@ -117,6 +117,14 @@ def test_dashboard_shows_its_queries(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/poi_map_points").columns == points.columns
 
 
+def test_clean_visits_are_moved_once_to_be_stored(spark, odd_dir, tmp_path):
+    jobs.read_raw(spark, odd_dir, "visits").write.parquet(f"{tmp_path}/visits.parquet")
+    spark.sparkContext.setJobGroup("storing", "one job for each shuffle and one that writes")
+    jobs.clean_visits(spark, str(tmp_path))
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("storing")) == 2
+
+
 def test_clean_copy_is_found_again_until_its_input_changes(spark, odd_dir, tmp_path):
     source = tmp_path / "source"
     for name in ("pois", "visits", "routes"):
