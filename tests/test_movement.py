@@ -135,3 +135,8 @@ def test_next_pois_beat_the_most_popular_ones(spark, small_dir):
     table = spark.createDataFrame([(1, "a", 1, 2), (2, "a", 2, 1)], "photo_id long, city string, from_poi_id long, to_poi_id long")
     found = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (2, 1, 3)], "photo_id long, guess_no int, poi_id long")
     assert movement.hit_share(table, found) == 0.5
+
+
+def test_companions_are_found_without_reading_visits_again(spark, odd_dir):
+    found = jobs.travel_companions(spark, odd_dir)
+    assert "taken_at" not in found._jdf.queryExecution().optimizedPlan().toString()
