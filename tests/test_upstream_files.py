@@ -108,6 +108,7 @@ def test_zip_archives_bind_columns_by_header(spark):
         z.writestr("POI-Bb.csv", "theme;long;lat;poiName;poiID\nZoo;5;6;Big_Zoo;9\n")
         z.writestr("userVisits-Bb.csv", VISITS["userVisits-Bb.csv"])
     raw, status = read_zip_archives(spark, os.path.join(base, "*.zip"), "pois")
+    assert "MapInPandas" not in raw._jdf.queryExecution().optimizedPlan().toString()  # unpacked once, not with every use
     pois = sorted(tuple(r) for r in clean.clean_pois(raw).collect())
     assert pois == [("Aa", 1, "Café Nord", 0.0, 0.0, "Park"), ("Aa", 2, "Old Gate", 0.0, 0.01, "Museum"),
                     ("Aa", 3, "100% Park", None, 0.03, "Park"), ("Bb", 9, "Big Zoo", 6.0, 5.0, "Zoo")]

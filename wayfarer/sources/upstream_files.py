@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.functions.text import parse_decimal, parse_integer
+from wayfarer.operators.tables import dimension
 from wayfarer.plans.landing import fields_by_header, file_report
 
 # Upstream header name and raw column of every table, in file order.
@@ -215,7 +216,13 @@ def read_zip_lines(spark: SparkSession, archives: str) -> DataFrame:
 
 def read_zip_archives(spark: SparkSession, archives: str, table: str,
                       member_pattern: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Raw rows of one table from the CSV members of ZIP archives, and the
+    """Raw rows of one table from ZIP archives, and the status of every member: see
+    ``archived_table``. The archives are unpacked once and their lines stored."""
+    return archived_table(dimension(read_zip_lines(spark, archives)), table, member_pattern)
+
+
+def archived_table(everything: DataFrame, table: str, member_pattern: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Raw rows of one table from the stored lines of ``read_zip_lines``, and the
     status of every member (accepted or rejected, as for landed files). Archives that
     can't be read are left out whole and have the status 'unreadable'.
 
@@ -223,8 +230,7 @@ def read_zip_archives(spark: SparkSession, archives: str, table: str,
     (by default ``MEMBER_PATTERNS[table]``). Members are told apart by archive and path, so the same file name may
     occur more than once."""
     pattern = member_pattern or MEMBER_PATTERNS[table]
-    everything = read_zip_lines(spark, archives)
-    unreadable = everything.where("member is null").select("archive")
+    unreadable = dimension(everything.where("member is null").select("archive"))
     lines = everything.join(unreadable, "archive", "left_anti").where(F.col("member").rlike(pattern)).select(
         F.concat_ws("!", "archive", "member").alias("_key"), "src_file", "line_no", "line")
     keyed = lines.select(F.col("_key").alias("src_file"), "line_no", "line")
