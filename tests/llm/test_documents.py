@@ -162,6 +162,18 @@ def test_quality_rejects_text_unlike_the_trusted(make):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.accepted}
 
 
+def test_scrambled_text_is_rejected_in_any_script(make):
+    # Made-up sentences; the scrambled ones have the same characters in another order.
+    random = Random(2)
+    words = {"ru": "погода была холодной и они шли по старым улицам со своими друзьями".split(),
+             "zh": "我们 今天 去 公园 散步 然后 回家 吃 晚饭 看 电视 明天 早上 坐火车 到 北京 参加 朋友 婚礼".split()}
+    texts = [("" if lang == "zh" else " ").join(random.choices(words[lang], k=80)) for lang in words for _ in range(60)]
+    mixed = ["".join(random.sample(text, len(text))) for text in texts[50:60] + texts[110:]]
+    docs = make([*texts, *mixed])
+    got = by_id(QualityFilter(docs, docs.where("doc_id < 50 or doc_id between 60 and 109")).verdicts())
+    assert [got[i].accepted for i in range(140)] == [True] * 120 + [False] * 20
+
+
 @pytest.mark.parametrize("far", [10 ** 12, 32_770])
 def test_documents_are_picked_by_id(spark, far):
     ids = {0, 1, 7, 8, 32_767, 32_768, 32_769, 65_537, -1, -32_768, -32_769, far}
