@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wayfarer import jobs
-from wayfarer.operators import quantiles
+from wayfarer.operators import quantiles, tables
 from wayfarer.plans import audience, movement
 
 from sql_compare import assert_same, run_sql
@@ -95,6 +95,18 @@ def test_itineraries_equal_brute_force(spark):
     assert movement.frequent_itineraries(visits.limit(0)).collect() == []
 
 
+def test_itineraries_keep_small_rows_for_sequences(spark, monkeypatch):
+    """What is kept for every sequence doesn't grow with the lists of POIs."""
+    kept = []
+    monkeypatch.setattr(movement, "dimension", lambda df: kept.append(df.schema) or tables.dimension(df))
+    start = dt.datetime(2010, 1, 1)
+    rows = [(10 * u + p, "a", f"u{u}", start + dt.timedelta(minutes=p), p) for u in range(6) for p in range(4)]
+    visits = spark.createDataFrame(rows, "photo_id long, city string, user_id string, taken_at timestamp_ntz, poi_id long")
+    assert movement.frequent_itineraries(visits).count() == 5
+    of_sequences = [schema for schema in kept if "seg_id" in schema.names]
+    assert of_sequences and not any(field.dataType.typeName() == "array" for schema in of_sequences for field in schema)
+
+
 def test_importance_equals_matrix_solution(spark, odd_dir):
     moves = jobs.poi_transitions(spark, odd_dir)
     extra = spark.createDataFrame([("lone", 1, 2, 5, 1), ("lone", 3, 2, 1, 1)], moves.schema)

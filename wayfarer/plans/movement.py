@@ -99,47 +99,49 @@ def frequent_itineraries(visits: DataFrame, least_users: int = LEAST_USERS, leas
 
     Lists grow by one POI at a time. Each sequence that contains a list is kept with
     the earliest place where it can end, and later visits of the sequence extend it.
-    Part of a frequent list is frequent too, so only lists that enough users follow
-    are extended, and only by POIs that enough users visit after each of its own.
+    Part of a frequent list is frequent too, so a list is only extended to one whose
+    parts without the first and without the last POI are frequent. Lists have numbers, so
+    that what is kept for a sequence stays as small however long they grow.
     """
     seen = with_sequences(visits.select("photo_id", "city", "user_id", "taken_at", "poi_id"), gap_seconds, keep_untimed=False)
-    enough = seen.groupBy("city").agg(F.greatest(F.lit(least_users), F.ceil(F.count_distinct("user_id") * least_share)).alias("enough"))
-    enough = dimension(enough)
-
-    def frequent(found: DataFrame, item: str) -> DataFrame:
-        """What enough users follow, from rows (city, user_id, item)."""
-        return dimension(found.groupBy("city", item).agg(F.count_distinct("user_id").alias("n_users"))
-                         .join(enough, "city").where("n_users >= enough").drop("enough"))
-
-    # First and last visit of each POI in a sequence decide which POIs follow it.
     steps = dimension(seen.select("city", "user_id", "seg_id", F.col("seg_pos").alias("at"), "poi_id"))
-    steps = dimension(steps.join(frequent(steps, "poi_id").drop("n_users"), ["city", "poi_id"], "left_semi"))
-    ends = steps.groupBy("city", "user_id", "seg_id", "poi_id").agg(F.min("at").alias("at"), F.max("at").alias("last"))
-    after = ends.select("seg_id", F.col("poi_id").alias("next"), F.col("last").alias("next_at"))
-    ordered = ends.join(after, "seg_id").where("poi_id != next and at < next_at").select(
-        "city", "user_id", F.struct(F.col("poi_id").alias("a"), F.col("next").alias("b")).alias("pair"))
-    pairs = frequent(ordered, "pair")
-    follows = dimension(pairs.groupBy("city", F.col("pair.a").alias("poi_id")).agg(F.collect_set("pair.b").alias("follows")))
-
-    # The POIs that may still follow a list are those that follow each of its POIs.
-    lists = ends.join(follows, ["city", "poi_id"]).select(
-        "city", "user_id", "seg_id", "at", F.array("poi_id").alias("list"), "follows")
-    later = steps.select("seg_id", F.col("poi_id").alias("next"), F.col("at").alias("next_at"))
-    results = None
+    enough = dimension(steps.groupBy("city").agg(
+        F.greatest(F.lit(least_users), F.ceil(F.count_distinct("user_id") * least_share)).alias("enough")))
+
+    def numbered(lists: DataFrame) -> DataFrame:
+        return dimension(lists.withColumn("list_no", F.monotonically_increasing_id()))
+
+    def frequent(lists: DataFrame, found: DataFrame) -> DataFrame:
+        """The lists that enough users follow; ``found`` has a row for each sequence with a list."""
+        users = found.groupBy("list_no").agg(F.count_distinct("user_id").alias("n_users"))
+        return dimension(lists.join(users, "list_no").join(enough, "city").where("n_users >= enough").select(
+            "list_no", "city", "list", "n_users"))
+
+    pois = numbered(steps.select("city", "poi_id").distinct().withColumn("list", F.array("poi_id")))
+    found = dimension(steps.join(pois.drop("list"), ["city", "poi_id"]).groupBy("list_no", "user_id", "seg_id").agg(F.min("at").alias("at")))
+    kept = frequent(pois, found)
+    later = dimension(steps.join(kept.select("city", F.col("list")[0].alias("poi_id")), ["city", "poi_id"], "left_semi").select(
+        "seg_id", F.col("poi_id").alias("next"), F.col("at").alias("next_at")))
+    results = pairs = None
     length = 1
     while True:
-        longer = lists.join(later, "seg_id").where("next_at > at and array_contains(follows, next)").groupBy(
-            "city", "user_id", "seg_id", F.array_append("list", F.col("next")).alias("list")).agg(
-            F.min("next_at").alias("at"), F.first("follows").alias("allowed"))
-        longer = dimension(longer)
-        kept = frequent(longer, "list")
+        # Two frequent lists that overlap in all but the first and the last POI make a longer one.
+        begun = kept.select("city", F.col("list_no").alias("begun_no"), "list", F.slice("list", 2, length - 1).alias("shared"))
+        ends = kept.select("city", F.slice("list", 1, length - 1).alias("shared"), F.element_at("list", -1).alias("next"))
+        longer = begun.join(ends, ["city", "shared"]).where(~F.array_contains("list", F.col("next")))
+        if pairs is not None:
+            longer = longer.withColumn("first", F.col("list")[0]).join(pairs, ["city", "first", "next"], "left_semi")
+        longer = numbered(longer.select("city", "begun_no", "next", F.array_append("list", F.col("next")).alias("list")))
+        found = found.join(kept, "list_no", "left_semi").withColumnRenamed("list_no", "begun_no")
+        found = dimension(found.join(later, "seg_id").where("next_at > at").join(longer.drop("city", "list"), ["begun_no", "next"])
+                          .groupBy("list_no", "user_id", "seg_id").agg(F.min("next_at").alias("at")))
+        kept = frequent(longer, found)
         length += 1
-        if length > 2:
-            rows = kept.select("city", F.array_join(F.col("list").cast("array<string>"), ">").alias("itinerary"),
-                               F.size("list").alias("n_pois"), "n_users")
-            results = rows if results is None else results.unionByName(rows)
-        if length > 2 and kept.isEmpty():
+        if length == 2:
+            pairs = kept.select("city", F.col("list")[0].alias("first"), F.col("list")[1].alias("next"))
+            continue
+        rows = kept.select("city", F.array_join(F.col("list").cast("array<string>"), ">").alias("itinerary"),
+                           F.size("list").alias("n_pois"), "n_users")
+        results = rows if results is None else results.unionByName(rows)
+        if kept.isEmpty():
             return results
-        lists = longer.join(kept.select("city", "list"), ["city", "list"], "left_semi").withColumn(
-            "poi_id", F.element_at("list", -1)).join(follows, ["city", "poi_id"]).select(
-            "city", "user_id", "seg_id", "at", "list", F.array_intersect("allowed", "follows").alias("follows"))
