@@ -30,7 +30,7 @@ START = "\x01"
 #: How many characters there are; all are equally likely where nothing is known.
 CHARACTERS = 0x110000
 #: Text bytes of a block, about.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 #: One in so many trusted documents is held out of the model to find the limits.
 HELD_OUT = 10
 #: Every text's perplexity counts as if this many characters of average trusted
