@@ -102,6 +102,34 @@ def test_gradually_differing_lines_are_one_group(spark):
     assert {r.node: r.group for r in groups.collect()} == {1: 1, 2: 1, 3: 1}
 
 
+def _changed(signs: str, places: range, by: str) -> str:
+    return "".join(by if i in places else sign for i, sign in enumerate(signs))
+
+
+@pytest.mark.parametrize("pairs", [4, 40])
+def test_similar_lines_that_are_unlike_the_first_of_their_block_are_grouped(spark, pairs):
+    """Every line is similar to one other line of the block only."""
+    random = Random(1)
+    lines = ["".join(chr(0x1000 + random.randrange(5000)) for _ in range(20)) for _ in range(pairs)]
+    rows = [(0, "\u4000" * 20)] + [(2 * i + 1 + copy, _changed(line, range(3, 15, 3) if copy else range(0), "\u4001"))
+                                   for i, line in enumerate(lines) for copy in (0, 1)]
+    texts = spark.createDataFrame(rows, "line long, signs string")
+    groups = _line_groups(texts.select("line", F.lit(7).alias("block")), texts, 0.8)
+    assert {(r.node, r.group) for r in groups.collect()} == {(line, line - (line + 1) % 2) for line, _ in rows[1:]}
+
+
+def test_every_member_of_a_group_links_its_own_near_copy(spark):
+    """Each of 40 lines differs from the first in four words, and its copy in four more."""
+    first = "".join(chr(0x1000 + i) for i in range(20))
+    rows = [(0, first)]
+    for i in range(40):
+        near = _changed(first, range(i % 4, 16, 4), chr(0x2000 + i))
+        rows += [(i + 1, near), (i + 101, _changed(near, range((i + 1) % 4, 16, 4), chr(0x3000 + i)))]
+    texts = spark.createDataFrame(rows, "line long, signs string")
+    groups = _line_groups(texts.select("line", F.lit(7).alias("block")), texts, 0.8)
+    assert {(r.node, r.group) for r in groups.collect()} == {(line, 0) for line, _ in rows}
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 100), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}

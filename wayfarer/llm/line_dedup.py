@@ -13,13 +13,18 @@ A block shared by very many lines is worked off in turns. In each, all its lines
 are compared with one of them, and those that are not similar go on to the next
 turn, where a further MinHash value splits the block. So a group of thousands of
 near copies costs thousands of comparisons, not millions, and lines that merely
-share a phrase soon part. Where copies differ gradually, the lines that went on are
-also compared with the outermost members of the group they left, unless they are too far from it.
+share a phrase soon part.
+
+What the turns leave out follows, as far as it can join two groups. Lines that went on are
+compared with the members of the group they left, the outermost first, unless they are too far
+from its leader. Then they are compared with each other, in large blocks those that share one of
+their rarest pairs of neighbouring words, as similar lines always do. So all similar lines of a block end in one group.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import log2
 from random import Random
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -33,8 +38,10 @@ LINE = r"[^\n]+\n?|\n"
 PART = 4_000
 #: Words become characters from this one on, so many different ones. All are valid.
 FIRST_SIGN, SIGNS = 0x1000, 50_000
-#: How many members of a group are compared with lines near its leader.
+#: How many members of a group are compared first with lines near its leader.
 OUTER = 16
+#: In blocks of more lines, only those are compared that share one of their rarest pairs of words.
+SMALL_BLOCK = 32
 #: Lines of fewer words only count as repeats if they are equal: numbered headings differ little.
 MIN_WORDS = 5
 #: Scripts that put no spaces between words. Every two characters in a row count as a word there.
@@ -101,49 +108,110 @@ def _allowed(similarity: float) -> Column:
     return F.floor((1 - similarity) * F.greatest(F.length("signs"), F.length("other")) + ROUNDING).cast("int")
 
 
-def _left_links(compared: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Edges between lines similar to a leader and lines that are not, which the turns
-    never compare. Only those that would join two groups are looked for, among the
-    ``OUTER`` similar lines that are farthest from the leader."""
+def _near_leaders(compared: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Lines that are not similar to a leader, but may be to lines of its group: rows
+    (line, leader, signs, away), where away is the distance of line and leader."""
     others = texts.select(F.col("line").alias("leader"), F.col("signs").alias("other"))
-    outer = stored(compared.where("distance > 0").groupBy("leader", F.pmod("line", F.lit(OUTER)).alias("part")).agg(
-        F.max(F.struct("distance", "line")).alias("outer")).select("leader", "outer.*"), "outer_lines")
-    led = outer.select("leader").distinct().join(groups.select(F.col("node").alias("leader"), F.col("group").alias("led")), "leader")
-    apart = compared.where("distance < 0").select("line", "leader").distinct().join(led, "leader").join(
-        groups.withColumnRenamed("node", "line"), "line", "left").where(F.coalesce("group", "line") != F.col("led"))
+    led = compared.where("distance > 0").select("leader").distinct()
+    apart = _in_other_groups(compared.where("distance < 0").select("line", "leader").distinct().join(led, "leader"), groups)
     # If a line is similar to both, the distance of line and leader is at most the sum of the two
     # distances, and no text is shorter than similarity times one that it is similar to.
     reach = F.floor((1 - similarity) / similarity * (F.length("signs") + F.length("other")) + ROUNDING).cast("int")
-    near = stored(apart.select("line", "leader").join(texts, "line").join(others, "leader").withColumn("reach", reach).select(
+    return stored(apart.join(texts, "line").join(others, "leader").withColumn("reach", reach).select(
         "line", "leader", "signs", _distance("reach").alias("away")).where("away >= 0"), "near_lines")
-    pairs = near.join(outer.withColumnRenamed("line", "member"), "leader").join(
-        others.withColumnRenamed("leader", "member"), "member").withColumn("allowed", _allowed(similarity))
+
+
+def _in_other_groups(near: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows whose line is not in the group of the leader."""
+    return near.join(groups.select(F.col("node").alias("leader"), F.col("group").alias("led")), "leader").join(
+        groups.withColumnRenamed("node", "line"), "line", "left").where(F.coalesce("group", "line") != F.col("led")).drop("group", "led")
+
+
+def _left_links(near: DataFrame, members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Edges that join two groups, between lines near a leader and ``members``, the
+    lines similar to it, which the turns never compare."""
+    others = texts.select(F.col("line").alias("member"), F.col("signs").alias("other"))
+    pairs = _in_other_groups(near, groups).join(members.withColumnRenamed("line", "member"), "leader").join(
+        others, "member").withColumn("allowed", _allowed(similarity))
     return pairs.where("away - distance <= allowed").where(_distance("allowed") >= 0).select(
         F.col("line").alias("a"), F.col("member").alias("b"))
 
 
-def _line_groups(open_lines: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _rarest_pairs(texts: DataFrame, similarity: float) -> Column:
+    """The rarest pairs of neighbouring words of a line, so many that two similar lines
+    have one in common: an edit takes at most two pairs from a line, and the others are in both."""
+    bucket = F.explode(F.transform(_pairs(F.split("signs", "")), lambda pair: pair % SIGNS))
+    rarity = bytearray(SIGNS)
+    for at, count in texts.select(bucket.alias("bucket")).groupBy("bucket").count().collect():
+        rarity[at] = min(255, int(6 * log2(count + 1)))
+    edits = F.floor((1 - similarity) / similarity * F.length("signs") + ROUNDING).cast("int")
+    ordered = F.array_sort(F.transform(F.array_distinct(_pairs(F.split("signs", ""))), lambda pair: F.struct(
+        F.substring(F.lit(bytes(rarity)), (pair % SIGNS + 1).cast("int"), F.lit(1)).alias("rarity"), pair.alias("pair"))))
+    return F.slice(ordered, F.lit(1), 2 * edits + 1)["pair"]
+
+
+def _links_between_groups(blocks: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Edges between all similar lines that share one of these blocks and are in different groups."""
+    lines = blocks.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("group", F.coalesce("group", "line"))
+    # One of two lines from different groups is outside the block's largest group, whose lines needn't be paired.
+    mixed = lines.groupBy("block", "group").agg(F.count("*").alias("n")).groupBy("block").agg(
+        F.sum("n").alias("n"), F.count("*").alias("groups"), F.max(F.struct("n", "group")).alias("main")).where(
+        "groups > 1").select("block", "n", F.col("main.group").alias("main"))
+    open_lines = stored(lines.join(mixed, "block"), "mixed_blocks")
+    # Lines less similar than this may have no pair of words in common.
+    large = F.col("n") > SMALL_BLOCK if similarity >= 0.75 else F.lit(False)
+    crowd = stored(texts.join(open_lines.where(large).select("line").distinct(), "line", "left_semi"), "crowd")
+    keys = crowd.select("line", _rarest_pairs(crowd, similarity).alias("keys"))
+    keyed = stored(open_lines.where(~large).select("line", "group", "main", F.col("block").alias("key")).unionByName(
+        open_lines.where(large).join(keys, "line").select("line", "group", "main", "block", F.explode("keys").alias("pair")).select(
+            "line", "group", "main", F.xxhash64("block", "pair").alias("key"))), "keyed_lines")
+    members = keyed.select("key", F.col("line").alias("member"), F.col("group").alias("other_group"))
+    pairs = keyed.where("group != main").join(members, "key").where("other_group = main or group < other_group").select(
+        F.least("line", "member").alias("line"), F.greatest("line", "member").alias("member")).distinct()
+    others = texts.select(F.col("line").alias("member"), F.col("signs").alias("other"))
+    return pairs.join(texts, "line").join(others, "member").withColumn("allowed", _allowed(similarity)).where(
+        _distance("allowed") >= 0).select(F.col("line").alias("a"), F.col("member").alias("b"))
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after these links have joined some of them."""
+    links = stored(links, "group_links")
+    if links.isEmpty():
+        return groups
+    return connected_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(links), "line_groups")
+
+
+def _line_groups(blocks: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Connected groups of similar lines that share a block: rows (node, group).
-    ``open_lines`` has the columns line and block, ``texts`` line and signs."""
-    open_lines = stored(open_lines.join(texts, "line").select("block", "line", "signs"), "open_lines")
-    turns = []
+    ``blocks`` has the columns line and block, ``texts`` line and signs."""
+    others = texts.select(F.col("line").alias("leader"), F.col("signs").alias("other"))
+    open_lines, turns = blocks, []
     while True:
-        leaders = stored(open_lines.groupBy("block").agg(F.min(F.struct("line", "signs")).alias("first"), F.count("*").alias("n"))
-                         .where("n > 1").select("block", F.col("first.line").alias("leader"), F.col("first.signs").alias("other")), "leaders")
-        if turns and leaders.isEmpty():
+        leaders = open_lines.groupBy("block").agg(F.min("line").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+        turn = stored(open_lines.join(leaders, "block").where("line != leader"), "line_turn")
+        if turns and turn.isEmpty():
             break
-        turn = stored(open_lines.join(leaders, "block").where("line != leader").withColumn("allowed", _allowed(similarity)).select(
-            "block", "line", "signs", "leader", _distance("allowed").alias("distance")), "line_turn")
-        turns.append(turn.select("line", "leader", "distance"))
-        value = _least(_pairs(F.split("signs", "")), len(turns))
-        open_lines = turn.where("distance < 0").select(F.xxhash64("block", value).alias("block"), "line", "signs")
+        # Lines often share several blocks with a leader, but are compared with it once.
+        value = _least(_pairs(F.split("signs", "")), len(turns) + 1)
+        compared = stored(turn.select("line", "leader").distinct().join(texts, "line").join(others, "leader").withColumn(
+            "allowed", _allowed(similarity)).withColumn("distance", _distance("allowed")).select(
+            "line", "leader", "distance", F.when(F.col("distance") < 0, value).alias("value")), "compared_lines")
+        turns.append(compared.drop("value"))
+        left = turn.join(compared.where("distance < 0"), ["line", "leader"])
+        if len(turns) == 1:
+            unlike_first = left.select("block", "line")
+        open_lines = left.select(F.xxhash64("block", "value").alias("block"), "line")
     compared = reduce(DataFrame.unionByName, turns)
     edges = compared.where("distance >= 0").select(F.col("line").alias("a"), F.col("leader").alias("b"))
     groups = connected_groups(edges, "line_groups")
-    left = stored(_left_links(compared, groups, texts, similarity), "left_links")
-    if left.isEmpty():
-        return groups
-    return connected_groups(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(left), "line_groups")
+    near = _near_leaders(compared, groups, texts, similarity)
+    members = compared.where("distance > 0").select("leader", "line", "distance").distinct()
+    # The outermost members join most groups, so that few lines are left to compare with all members.
+    outer = members.groupBy("leader", F.pmod("line", F.lit(OUTER)).alias("part")).agg(
+        F.max(F.struct("distance", "line")).alias("outer")).select("leader", "outer.*")
+    for some in (outer, members):
+        groups = _joined(groups, _left_links(near, some, groups, texts, similarity))
+    return _joined(groups, _links_between_groups(unlike_first, groups, texts, similarity))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
