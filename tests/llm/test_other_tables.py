@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from wayfarer.llm import nearest_neighbours as search
 from wayfarer.llm.nearest_neighbours import nearest_neighbours
 from wayfarer.llm.url_filter import judged_urls
 
@@ -23,6 +24,22 @@ def test_neighbours_of_clustered_vectors(spark):
     assert np.allclose(found.score, (vectors[found.query_id] * vectors[found.vec_id]).sum(axis=1))
 
 
+def test_matches_of_a_query_do_not_grow_with_its_window(spark, monkeypatch):
+    """Vectors that point everywhere alike take wide windows, here of many small ranges."""
+    merged, ranked = [], search._ranked
+    monkeypatch.setattr(search, "RANGE_ROWS", 64)
+    monkeypatch.setattr(search, "QUERY_ROWS", 20)
+    monkeypatch.setattr(search, "_ranked", lambda found, k: merged.append(found) or ranked(found, k))
+    vectors = np.random.default_rng(6).normal(size=(2000, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), k=5).toPandas()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    true = {(20 * q, int(v)) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :5]) for v in row}
+    assert len(found) == 500 and len(true & set(zip(found.query_id, found.vec_id))) >= 0.9 * len(true)
+    assert merged[-1].groupBy("query_id").count().agg({"count": "max"}).first()[0] <= search.CURVES * 5
+
+
 def test_few_vectors_and_ties(spark):
     schema = "vec_id long, embedding array<float>"
     found = nearest_neighbours(spark.createDataFrame([(i, [1.0, 1.0]) for i in (0, 7, 3)], schema)).orderBy("rank").collect()

@@ -3,8 +3,10 @@
 Vectors are projected to a few dimensions, in CURVES different random ways and
 with different shifts, and ordered along a Hilbert curve each time. Every order
 is cut into ranges of about RANGE_ROWS vectors. A query is compared with the
-vectors of its own and some neighbouring ranges of every curve, and the best of
-all comparisons are merged.
+vectors of its own and some neighbouring ranges of every curve. Queries near each
+other on a curve are answered together by one task, which goes through the vectors
+around them and keeps the best, so each curve gives a query k matches, however many
+ranges it is compared with. The best of all curves are merged.
 
 How many neighbouring ranges that takes depends on the data: few where vectors
 form clusters, many where they point everywhere alike. It is therefore measured:
@@ -20,13 +22,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wayfarer.llm.groups import pieces
 from wayfarer.llm.storage import stored
 
 CURVES = 8
 DIMENSIONS = 8
 BITS = 6
 RANGE_ROWS = 2048
+#: Queries of neighbouring ranges that are answered together, about.
+QUERY_ROWS = 4096
+#: Matches that are held before the best are picked, besides twice the best so far.
+HELD_ROWS = 200_000
 #: Vectors from which the curves' scales and ranges are fitted, at most.
 FIT_ROWS = 20_000
 #: Queries whose true neighbours are found to choose the window, at most.
@@ -115,6 +120,47 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
                                       names=["query_id", "vec_id", "score"])
 
 
+def _first(found: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """The k best of all that was found for every query."""
+    query_ids, ids, scores = (np.concatenate([np.asarray(part.column(c)) for part in found]) for c in range(3))
+    order = np.lexsort((ids, -scores, query_ids))
+    ordered = query_ids[order]
+    order = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+    return pa.RecordBatch.from_arrays([pa.array(c[order]) for c in (query_ids, ids, scores)], names=["query_id", "vec_id", "score"])
+
+
+def _searched(batches: Iterator[pa.RecordBatch], reach: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The k best vectors for every query of a piece, of those at most ``reach`` ranges away.
+
+    The rows come sorted by piece, in it the queries first and then the vectors by
+    range. Only the queries and their best so far are held, however many vectors follow.
+    """
+    piece, queries, found, kept = None, [], [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.column_stack([np.asarray(batch.column(c)).astype(np.int64) for c in ("piece", "candidate", "at")])
+        starts = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, [len(keys)]))
+        for start, end in zip(starts[:-1], starts[1:]):
+            own_piece, candidate, at = keys[start]
+            if own_piece != piece:
+                if found:
+                    yield _first(found, k)
+                piece, queries, found, kept = own_piece, [], [], 0
+            part = batch.slice(start, end - start)
+            ids, matrix = np.asarray(part.column("vec_id")), _matrix(part.column("vector"))
+            if not candidate:
+                queries += [(at, ids[i:i + RANGE_ROWS], matrix[i:i + RANGE_ROWS]) for i in range(0, len(ids), RANGE_ROWS)]
+                continue
+            near = [query for query in queries if abs(query[0] - at) <= reach]
+            found += [_best(asked, query_ids, matrix, ids, k) for _, query_ids, asked in near]
+            if sum(map(len, found)) > 2 * kept + HELD_ROWS:
+                found = [_first(found, k)]
+                kept = len(found[0])
+    if found:
+        yield _first(found, k)
+
+
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -173,10 +219,12 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, k: int = 20, reca
         apart = np.abs(curves.ranges(matrix, ids, False)[at] - curves.ranges(matrix, ids, True)[of]).min(axis=1)
         reach = int(np.quantile(apart, recall, method="higher"))
 
-    chunks = -(-n_queries * min(2 * reach + 1, ranges) // (ranges * RANGE_ROWS)) or 1
+    # So many ranges in a row have about QUERY_ROWS queries, which form a piece.
+    width = min(max(1, QUERY_ROWS * ranges // max(1, n_queries)), ranges)
+    groups = -(-ranges // width)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector to its range of every curve, each query to those around."""
+        """Each query to the piece of its range on every curve, each vector to all pieces with ranges around its own."""
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -184,21 +232,20 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 20, k: int = 20, reca
             own, asking = curves.ranges(matrix, ids, False), np.flatnonzero(ids % every == 0)
             around = curves.ranges(matrix[asking], ids[asking], True)
             for curve in range(CURVES):
-                sent = [(np.arange(len(ids)), own[:, curve], np.full(len(ids), chunk), False) for chunk in range(chunks)]
-                sent += [(asking, around[:, curve] + step, ids[asking] // every % chunks, True) for step in range(-reach, reach + 1)]
-                for row, at, chunk, query in sent:
-                    keep = (at >= 0) & (at < ranges)
-                    part = batch.take(pa.array(row[keep]))
+                at = own[:, curve]
+                first, last = np.maximum(at - reach, 0) // width, np.minimum(at + reach, ranges - 1) // width
+                sent = [(asking, around[:, curve], around[:, curve] // width, True)]
+                for step in range((last - first).max() + 1):
+                    row = np.flatnonzero(first + step <= last)
+                    sent.append((row, at[row], first[row] + step, False))
+                for row, at_range, group, query in sent:
+                    part = batch.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array((curve * ranges + at[keep]) * chunks + chunk[keep]), pa.array(np.full(len(part), query)),
-                         part.column("vec_id"), part.column("vector")], names=["piece", "query", "vec_id", "vector"])
-
-    def search(part: pa.Table) -> list[pa.RecordBatch]:
-        query, ids, matrix = np.asarray(part.column("query")), np.asarray(part.column("vec_id")), _matrix(part.column("vector"))
-        if query.all() or not query.any():
-            return []
-        return [_best(matrix[query], ids[query], matrix[~query], ids[~query], k)]
+                        [pa.array(curve * groups + group), pa.array(np.full(len(row), not query)), pa.array(at_range),
+                         part.column("vec_id"), part.column("vector")], names=["piece", "candidate", "at", "vec_id", "vector"])
 
-    dealt = vectors.select("vec_id", "vector").mapInArrow(deal, "piece bigint, query boolean, vec_id bigint, vector array<double>")
-    found = dealt.repartition("piece").sortWithinPartitions("piece").mapInArrow(lambda batches: pieces(batches, search), FOUND)
+    dealt = vectors.select("vec_id", "vector").mapInArrow(
+        deal, "piece bigint, candidate boolean, at bigint, vec_id bigint, vector array<double>")
+    found = dealt.repartition("piece").sortWithinPartitions("piece", "candidate", "at").mapInArrow(
+        lambda batches: _searched(batches, reach, k), FOUND)
     return _ranked(found, k)
