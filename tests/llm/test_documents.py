@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.llm.decontamination import contamination, without_benchmarks
 from wayfarer.llm.jaccard_join import near_duplicates, one_of_each
-from wayfarer.llm.line_dedup import _line_groups, without_repeated_lines
+from wayfarer.llm.line_dedup import _line_groups, _pairs_between_groups, without_repeated_lines
 from wayfarer.llm.personal_data import pattern_spans, personal_data
 from wayfarer.llm.quality import QualityFilter, documents_among
 from wayfarer.llm.source_mix import mixed_documents, planned_copies, source_targets
@@ -130,6 +130,17 @@ def test_every_member_of_a_group_links_its_own_near_copy(spark):
     assert {(r.node, r.group) for r in groups.collect()} == {(line, 0) for line, _ in rows}
 
 
+def test_lines_that_share_most_words_of_a_passage_are_not_all_paired(spark):
+    """Three fifths of each line are the same; only the last line is similar to another one."""
+    random = Random(3)
+    passage = "".join(chr(0x1000 + i) for i in range(12))
+    lines = [passage + "".join(chr(0x2000 + random.randrange(40_000)) for _ in range(8)) for _ in range(200)]
+    texts = spark.createDataFrame([*enumerate(lines), (200, _changed(lines[5], range(0, 20, 7), "\u1fff"))], "line long, signs string")
+    blocks = texts.select("line", F.explode(F.array(F.lit(7), F.lit(8))).alias("block"))
+    pairs = [tuple(r) for r in _pairs_between_groups(blocks, spark.createDataFrame([], "node long, group long"), texts, 0.8).collect()]
+    assert (5, 200) in pairs and len(pairs) < 20
+
+
 def test_targets_are_capped_and_reshared(spark):
     sizes = spark.createDataFrame([("a", 1000), ("b", 10), ("c", 100), (None, 90)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}

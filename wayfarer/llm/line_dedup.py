@@ -18,7 +18,7 @@ share a phrase soon part.
 What the turns leave out follows, as far as it can join two groups. Lines that went on are
 compared with the members of the group they left, the outermost first, unless they are too far
 from its leader. Then they are compared with each other, in large blocks those that share one of
-their rarest pairs of neighbouring words, as similar lines always do. So all similar lines of a block end in one group.
+their rarest words, as similar lines always do. So all similar lines of a block end in one group.
 """
 
 from __future__ import annotations
@@ -40,8 +40,10 @@ PART = 4_000
 FIRST_SIGN, SIGNS = 0x1000, 50_000
 #: How many members of a group are compared first with lines near its leader.
 OUTER = 16
-#: In blocks of more lines, only those are compared that share one of their rarest pairs of words.
+#: In blocks of more lines, only those are compared that share one of their rarest words.
 SMALL_BLOCK = 32
+#: Lines that share several of these words are paired once, if at most so many others stand between.
+EARLIER = 16
 #: Lines of fewer words only count as repeats if they are equal: numbered headings differ little.
 MIN_WORDS = 5
 #: Scripts that put no spaces between words. Every two characters in a row count as a word there.
@@ -137,37 +139,52 @@ def _left_links(near: DataFrame, members: DataFrame, groups: DataFrame, texts: D
         F.col("line").alias("a"), F.col("member").alias("b"))
 
 
-def _rarest_pairs(texts: DataFrame, similarity: float) -> Column:
-    """The rarest pairs of neighbouring words of a line, so many that two similar lines
-    have one in common: an edit takes at most two pairs from a line, and the others are in both."""
-    bucket = F.explode(F.transform(_pairs(F.split("signs", "")), lambda pair: pair % SIGNS))
+def _rarest_words(texts: DataFrame, similarity: float) -> Column:
+    """The rarest words of a line, rarest first, so many that two similar lines have one in
+    common: no more of a line's words can be missing in a similar one than edits are allowed."""
+    codes = F.array_distinct(F.transform(F.split("signs", ""), F.ascii))
     rarity = bytearray(SIGNS)
-    for at, count in texts.select(bucket.alias("bucket")).groupBy("bucket").count().collect():
+    for at, count in texts.select(F.explode(codes).alias("code")).groupBy(F.col("code") % SIGNS).count().collect():
         rarity[at] = min(255, int(6 * log2(count + 1)))
-    edits = F.floor((1 - similarity) / similarity * F.length("signs") + ROUNDING).cast("int")
-    ordered = F.array_sort(F.transform(F.array_distinct(_pairs(F.split("signs", ""))), lambda pair: F.struct(
-        F.substring(F.lit(bytes(rarity)), (pair % SIGNS + 1).cast("int"), F.lit(1)).alias("rarity"), pair.alias("pair"))))
-    return F.slice(ordered, F.lit(1), 2 * edits + 1)["pair"]
+    ordered = F.array_sort(F.transform(codes, lambda code: F.struct(
+        F.substring(F.lit(bytes(rarity)), code % SIGNS + 1, F.lit(1)).alias("rarity"), code.alias("code"))))
+    return F.slice(ordered, F.lit(1), F.floor((1 - similarity) * F.length("signs") + ROUNDING).cast("int") + 1)["code"]
 
 
-def _links_between_groups(blocks: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Edges between all similar lines that share one of these blocks and are in different groups."""
+def _pairs_between_groups(blocks: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (line, member) of lines that share one of these blocks and are in different
+    groups: all that are similar, and few others. Some come more than once."""
     lines = blocks.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("group", F.coalesce("group", "line"))
     # One of two lines from different groups is outside the block's largest group, whose lines needn't be paired.
     mixed = lines.groupBy("block", "group").agg(F.count("*").alias("n")).groupBy("block").agg(
         F.sum("n").alias("n"), F.count("*").alias("groups"), F.max(F.struct("n", "group")).alias("main")).where(
         "groups > 1").select("block", "n", F.col("main.group").alias("main"))
-    open_lines = stored(lines.join(mixed, "block"), "mixed_blocks")
-    # Lines less similar than this may have no pair of words in common.
-    large = F.col("n") > SMALL_BLOCK if similarity >= 0.75 else F.lit(False)
+    open_lines = lines.join(mixed, "block")
+    # A line has few blocks. With those before each, two lines that share several are paired in the first only.
+    open_lines = stored(open_lines.groupBy("line", "group").agg(F.sort_array(F.collect_set(F.struct("block", "n", "main"))).alias("all")).select(
+        "line", "group", "all", F.posexplode("all").alias("at", "in")).select(
+        "line", "group", "in.*", F.slice("all.block", F.lit(1), F.col("at")).alias("blocks")), "mixed_blocks")
+    large = F.col("n") > SMALL_BLOCK
     crowd = stored(texts.join(open_lines.where(large).select("line").distinct(), "line", "left_semi"), "crowd")
-    keys = crowd.select("line", _rarest_pairs(crowd, similarity).alias("keys"))
-    keyed = stored(open_lines.where(~large).select("line", "group", "main", F.col("block").alias("key")).unionByName(
-        open_lines.where(large).join(keys, "line").select("line", "group", "main", "block", F.explode("keys").alias("pair")).select(
-            "line", "group", "main", F.xxhash64("block", "pair").alias("key"))), "keyed_lines")
-    members = keyed.select("key", F.col("line").alias("member"), F.col("group").alias("other_group"))
-    pairs = keyed.where("group != main").join(members, "key").where("other_group = main or group < other_group").select(
-        F.least("line", "member").alias("line"), F.greatest("line", "member").alias("member")).distinct()
+    words = crowd.select("line", _rarest_words(crowd, similarity).alias("words")).select(
+        "line", "words", F.posexplode("words").alias("at", "word")).select(
+        "line", "word", F.slice("words", F.greatest(F.col("at") - EARLIER + 1, F.lit(1)), F.least("at", F.lit(EARLIER))).alias("words"))
+    keyed = open_lines.where(~large).withColumns({"key": F.col("block"), "words": F.array().cast("array<int>")}).unionByName(
+        open_lines.where(large).join(words, "line").withColumn("key", F.xxhash64("block", "word")).drop("word"))
+    keyed = stored(keyed.join(texts.select("line", F.length("signs").alias("length")), "line").select(
+        "key", "line", "group", "main", "length", "blocks", "words"), "keyed_lines")
+    one, other = keyed.where("group != main").alias("one"), keyed.alias("other")
+    longer = F.greatest("one.length", "other.length")
+    return one.join(other, (F.col("one.key") == F.col("other.key")) & (
+        (F.col("other.group") == F.col("one.main")) | (F.col("one.group") < F.col("other.group"))) & (
+        longer - F.least("one.length", "other.length") <= (1 - similarity) * longer + ROUNDING) & ~F.arrays_overlap(
+        "one.blocks", "other.blocks") & ~F.arrays_overlap("one.words", "other.words")).select(
+        F.least("one.line", "other.line").alias("line"), F.greatest("one.line", "other.line").alias("member"))
+
+
+def _links_between_groups(blocks: DataFrame, groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Edges between all similar lines that share one of these blocks and are in different groups."""
+    pairs = _pairs_between_groups(blocks, groups, texts, similarity).distinct()
     others = texts.select(F.col("line").alias("member"), F.col("signs").alias("other"))
     return pairs.join(texts, "line").join(others, "member").withColumn("allowed", _allowed(similarity)).where(
         _distance("allowed") >= 0).select(F.col("line").alias("a"), F.col("member").alias("b"))
